@@ -49,21 +49,24 @@ def flag_any_token(df: DataFrame, tokens: Column, lookup: DataFrame, value_col:
     Elements are compared whole, so ``0100`` never matches ``10100``, and a
     row counts once however many of its tokens match.
 
-    A lookup set of at most ``max_inline`` distinct values is fetched and
-    inlined as a literal array tested with ``arrays_overlap``: one pass over
-    ``df``, no shuffle, no Python.  A larger set takes a distributed path:
+    A lookup set of at most ``max_inline`` distinct values is fetched (the
+    fetch itself stops after ``max_inline + 1`` values) and inlined as a
+    hashed set that each token is probed against: one pass over ``df``, no
+    shuffle, no Python.  A larger set takes a distributed path:
     rows get a temporary id, their distinct tokens are exploded and
     semi-joined to the lookup on equality, and the matching ids are joined
     back, so no side is ever collected unchecked.
     """
     values = lookup.select(F.col(value_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    if has_at_most(values, max_inline):
-        codes = sorted(r["_v"] for r in values.collect())
+    fetched = values.limit(max_inline + 1).collect()
+    if len(fetched) <= max_inline:
+        codes = sorted(r["_v"] for r in fetched)
         if not codes:
             return df.withColumn(out_col, F.lit(0))
-        inline = F.array(*[F.lit(v) for v in codes])
-        return df.withColumn(
-            out_col, F.coalesce(F.arrays_overlap(tokens, inline), F.lit(False)).cast("int"))
+        # The literal list becomes a hashed INSET built once per task, so each
+        # token costs one lookup however many codes there are.
+        hit = F.exists(tokens, lambda t: t.isin(codes))
+        return df.withColumn(out_col, F.coalesce(hit, F.lit(False)).cast("int"))
     tagged = df.withColumn("_row_id", F.monotonically_increasing_id())
     hits = (tagged.select("_row_id", F.explode(F.array_distinct(tokens)).alias("_v"))
             .join(values, "_v", "left_semi")
