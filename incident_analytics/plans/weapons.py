@@ -23,9 +23,9 @@ from incident_analytics.functions import (
     split_code_line, tokenize,
 )
 from incident_analytics.operators import (
-    approx_quantiles_by, exact_median_by, flag_any_token, has_at_most,
-    join_dimension, semi_join_tokens,
+    approx_quantiles_by, exact_median_by, flag_any_token, join_dimension, semi_join_tokens,
 )
+from incident_analytics.operators.nearest import nearest_by_cells, nearest_inline
 from incident_analytics.sources.tables import code_lines, crime_reports, stations_table
 
 WEAPON_KEYWORDS = ("weapon", "gun")
@@ -144,37 +144,35 @@ def approx_distance_quantiles_by_area(crimes: DataFrame, stations: DataFrame,
                                ["p50_km", "p90_km"], accuracy, count_name="incidents")
 
 
-# Largest station list searched exhaustively per incident for the nearest one.
-NEAREST_SEARCH_LIMIT = 5_000
+# Largest station list inlined into one per-incident minimum; above it the
+# exact cell search takes over.
+NEAREST_INLINE_LIMIT = 512
 
 
 def nearest_station_distance(crimes: DataFrame, stations: DataFrame, lines: DataFrame,
-                             max_stations: int = NEAREST_SEARCH_LIMIT) -> DataFrame:
+                             max_inline: int = NEAREST_INLINE_LIMIT) -> DataFrame:
     """Per area name: mean distance of weapon incidents to the nearest valid
     station of any area, and the number of such incidents.
 
-    The station list (a fixed, small dimension) is checked against
-    ``max_stations`` and inlined as a literal array; each incident takes the
-    minimum over it in one expression, so no incident-station pairs are
-    materialised and nothing is shuffled but the final aggregate.
+    A station list of at most ``max_inline`` rows (checked with a bounded
+    fetch) is inlined, so each incident takes the minimum over it in one
+    expression and nothing is shuffled but the final aggregate.  A longer
+    list is searched exactly by spatial cells (``operators.nearest``), never
+    by pairing every incident with every station.
     """
     st = station_points(stations).where(point_filter("station_lat", "station_lon"))
-    if not has_at_most(st, max_stations):
-        raise ValueError(
-            f"more than {max_stations} stations; raise max_stations or pre-partition "
-            "stations spatially before searching for the nearest one")
-    points = [(r["station_lat"], r["station_lon"]) for r in st.collect()]
     incidents = crimes.select("area_name", "mocodes", "lat", "lon") \
         .where(point_filter("lat", "lon"))
-    weapon = weapon_incidents(incidents, lines)
-    if points:
-        arr = F.array(*[F.struct(F.lit(a).alias("lat"), F.lit(b).alias("lon")) for a, b in points])
-        nearest = F.array_min(F.transform(
-            arr, lambda s: haversine_km(F.col("lat"), F.col("lon"), s["lat"], s["lon"])))
+    weapon = weapon_incidents(incidents, lines).select("area_name", "lat", "lon")
+    fetched = st.select("station_lat", "station_lon").limit(max_inline + 1).collect()
+    if len(fetched) <= max_inline:
+        points = [(r["station_lat"], r["station_lon"]) for r in fetched]
+        with_nearest = weapon.withColumn(
+            "nearest_km", nearest_inline(F.col("lat"), F.col("lon"), points))
     else:
-        nearest = F.lit(None).cast("double")
-    return (weapon.withColumn("nearest_km", nearest)
-            .groupBy("area_name")
+        with_nearest = nearest_by_cells(weapon, st, "lat", "lon", "station_lat", "station_lon",
+                                        "nearest_km", st.count())
+    return (with_nearest.groupBy("area_name")
             .agg(F.avg("nearest_km").alias("avg_nearest_km"),
                  F.count(F.lit(1)).alias("incidents")))
 

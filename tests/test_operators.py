@@ -120,3 +120,36 @@ def test_union_all_by_position(spark):
     b = spark.createDataFrame([(1, "x")], "AREA int, name string")
     out = union_all(a, b)
     assert out.columns == ["AREA ", "name"] and out.count() == 2
+
+
+def test_nearest_by_cells_matches_brute_force(spark):
+    from incident_analytics.operators.nearest import nearest_by_cells, nearest_inline
+    rnd = random.Random(3)
+    refs = [(rnd.uniform(-80, 80), rnd.uniform(-180, 180)) for _ in range(60)]
+    refs += [(33.9 + rnd.random() / 5, -118.4 + rnd.random() / 5) for _ in range(40)]
+    rows = [(i, rnd.uniform(-89, 89), rnd.uniform(-180, 180)) for i in range(150)]
+    rows += [(1000 + i, 33.8 + rnd.random() / 3, -118.5 + rnd.random() / 3) for i in range(150)]
+    rows += [(5000, None, None)]
+    df = spark.createDataFrame(rows, "id int, lat double, lon double")
+    ref = spark.createDataFrame(refs, "slat double, slon double")
+    grid = nearest_by_cells(df, ref, "lat", "lon", "slat", "slon", "d", len(refs))
+    inline = df.withColumn("d", nearest_inline(F.col("lat"), F.col("lon"), refs))
+    got = {r["id"]: r["d"] for r in grid.collect()}
+    want = {r["id"]: r["d"] for r in inline.collect()}
+    assert got.keys() == want.keys() and got[5000] is None
+    for k, v in want.items():
+        if v is not None:
+            assert got[k] == pytest.approx(v, rel=1e-9)
+
+
+def test_nearest_station_paths_agree(spark, data_dir):
+    import os
+    from incident_analytics.plans.weapons import nearest_station_distance
+    from incident_analytics.sources.tables import crime_reports, read_source
+    from tests.oracle import normalized
+    root = os.path.join(data_dir, "sf0.001")
+    args = (crime_reports(spark, root), read_source(spark, root, "police_stations"),
+            read_source(spark, root, "mo_codes"))
+    a = normalized(nearest_station_distance(*args).collect())
+    b = normalized(nearest_station_distance(*args, max_inline=0).collect())
+    assert a == b
