@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_analytics.functions import age_group
-from incident_analytics.operators import count_by
+from incident_analytics.operators import count_by, filter_contains, filter_range
 from incident_analytics.sources.tables import crime_reports
 
 ASSAULT_PHRASE = "AGGRAVATED ASSAULT"
@@ -22,10 +22,8 @@ def assault_rows(crimes: DataFrame, phrase: str = ASSAULT_PHRASE,
                  min_age: int | None = 0) -> DataFrame:
     """Reports whose description contains ``phrase`` and whose age is known
     (and at least ``min_age`` unless it is None), with their age group."""
-    cond = F.col("crm_cd_desc").contains(phrase) & F.col("vict_age").isNotNull()
-    if min_age is not None:
-        cond = cond & (F.col("vict_age") >= min_age)
-    return crimes.where(cond).withColumn("age_group", age_group("vict_age"))
+    kept = filter_range(filter_contains(crimes, "crm_cd_desc", phrase), "vict_age", lo=min_age)
+    return kept.withColumn("age_group", age_group("vict_age"))
 
 
 def assault_age_groups(crimes: DataFrame, phrase: str = ASSAULT_PHRASE,

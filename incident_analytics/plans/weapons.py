@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_analytics.functions import (
-    contains_any, haversine_km, matched_keywords, point_filter, report_year,
-    split_code_line, tokenize,
+    haversine_km, matched_keywords, point_filter, report_year, split_code_line, tokenize,
 )
 from incident_analytics.operators import (
-    approx_quantiles_by, exact_median_by, flag_any_token, join_dimension, semi_join_tokens,
+    approx_quantiles_by, distinct_values, exact_median_by, filter_keywords,
+    filter_valid_coords, flag_any_token, join_dimension, semi_join_tokens, top_k,
 )
 from incident_analytics.operators.nearest import nearest_by_cells, nearest_inline
 from incident_analytics.sources.tables import code_lines, crime_reports, stations_table
@@ -39,8 +39,7 @@ def code_table(lines: DataFrame) -> DataFrame:
 
 def weapon_codes(lines: DataFrame, keywords: Sequence[str] = WEAPON_KEYWORDS) -> DataFrame:
     """Distinct codes whose description mentions any keyword, ignoring case."""
-    codes = code_table(lines)
-    return codes.where(contains_any("description", keywords)).select("code").distinct()
+    return distinct_values(filter_keywords(code_table(lines), "description", keywords), "code")
 
 
 def keyword_code_matches(lines: DataFrame, keywords: Sequence[str] = WEAPON_KEYWORDS) -> DataFrame:
@@ -82,8 +81,8 @@ def weapon_station_pairs(crimes: DataFrame, stations: DataFrame, lines: DataFram
     incidents = crimes.select("area", "area_name", "mocodes", "lat", "lon")
     st = station_points(stations)
     if valid_coords_only:
-        incidents = incidents.where(point_filter("lat", "lon"))
-        st = st.where(point_filter("station_lat", "station_lon"))
+        incidents = filter_valid_coords(incidents, ("lat", "lon"))
+        st = filter_valid_coords(st, ("station_lat", "station_lon"))
     weapon = weapon_incidents(incidents, lines)
     pairs = join_dimension(weapon, st, F.col("area") == F.col("prec"))
     return pairs.select("area", "area_name",
@@ -106,7 +105,8 @@ def top_weapon_areas(crimes: DataFrame, stations: DataFrame, lines: DataFrame,
                      k: int = 30) -> DataFrame:
     """The first ``k`` rows of ``weapon_station_distance`` (a sort with limit,
     which Spark runs as a per-partition top-k)."""
-    return weapon_station_distance(crimes, stations, lines).limit(k)
+    return top_k(weapon_station_distance(crimes, stations, lines),
+                 [F.col("incidents").desc(), F.col("area_name").asc_nulls_first()], k)
 
 
 def weapon_share_by_area(crimes: DataFrame, lines: DataFrame) -> DataFrame:
