@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incident_analytics.functions.geo import EARTH_RADIUS_KM, haversine_km
+from incident_analytics.operators.lineage import materialize
 
 _OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
 
@@ -51,10 +52,8 @@ def nearest_by_cells(rows: DataFrame, ref: DataFrame, lat: str, lon: str, ref_la
                      ref_lon: str, out_col: str, n_ref: int) -> DataFrame:
     """``rows`` plus ``out_col``: km to the nearest point of ``ref`` (NULL when
     ``ref`` is empty or the row has no coordinates).  Exact; see module doc."""
-    sc = rows.sparkSession.sparkContext
-    tagged = rows.withColumn("_nid", F.monotonically_increasing_id())
     # Ids must stay the same when a lost partition is recomputed.
-    tagged = tagged.checkpoint(eager=True) if sc.getCheckpointDir() else tagged.cache()
+    tagged = materialize(rows.withColumn("_nid", F.monotonically_increasing_id()))
     rx = _unit_vector(F.col(lat), F.col(lon))
     pending = tagged.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
         "_nid", F.col(lat).alias("_la"), F.col(lon).alias("_lo"),
@@ -82,12 +81,12 @@ def nearest_by_cells(rows: DataFrame, ref: DataFrame, lat: str, lon: str, ref_la
                      F.min(chord).alias("_chord")))
         done = best if last else best.where(F.col("_chord") <= F.lit(side))
         done = done.select("_nid", "_km")
-        done = done.checkpoint(eager=True) if sc.getCheckpointDir() else done.cache()
+        done = materialize(done)
         found.append(done)
         if last:
             break
         pending = pending.join(done, "_nid", "left_anti")
-        pending = pending.checkpoint(eager=True) if sc.getCheckpointDir() else pending.cache()
+        pending = materialize(pending)
         if pending.limit(1).count() == 0:
             break
         side *= 2.0

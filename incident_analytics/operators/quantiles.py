@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from incident_analytics.config import BROADCAST_ROW_LIMIT
 from incident_analytics.operators.joins import has_at_most
+from incident_analytics.operators.lineage import materialize as _materialize
 
 HISTOGRAM_BUCKETS = 1024
 FINAL_CANDIDATES = 100_000
@@ -48,17 +49,6 @@ def _on_keys(left: DataFrame, keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(F.col(f"_s_{k}")) for k in keys])
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small per-round table: a reliable checkpoint
-    when a checkpoint folder is set, otherwise a cache."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
-
-
 def exact_median_by(df: DataFrame, keys: Sequence[str], value: str,
                     median: str = "median", count_name: str = "n",
                     buckets: int = HISTOGRAM_BUCKETS,
@@ -70,20 +60,21 @@ def exact_median_by(df: DataFrame, keys: Sequence[str], value: str,
     """
     keys = list(keys)
     skeys = [f"_s_{k}" for k in keys]
-    vals = (df.select(*keys, F.col(value).cast("double").alias("_v"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
-    present = vals.where(F.col("_v").isNotNull())
-    stats = present.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v"))
+    stats = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_all"), F.count("_v").alias("_n"),
+        F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    stats = _materialize(stats.select(*[F.col(k).alias(sk) for k, sk in zip(keys, skeys)],
+                                      "_all", "_n", "_lo", "_hi"))
     # One target rank per middle position (1-based): one for odd n, two for even.
-    state = stats.select(
-        *[F.col(k).alias(sk) for k, sk in zip(keys, skeys)],
+    state = stats.where(F.col("_n") > 0).select(
+        *skeys,
         F.explode(F.array_distinct(F.array(
             F.floor((F.col("_n") + 1) / 2).cast("long"),
             (F.floor(F.col("_n") / 2) + 1).cast("long")))).alias("_k"),
         "_lo", "_hi", F.lit(0).cast("long").alias("_below"), F.col("_n").alias("_cand"))
-    state = _materialize(state)
+    present = vals.where(F.col("_v").isNotNull())
+    persisted = False
 
     def is_open(s: DataFrame) -> Column:
         return (s["_hi"] > s["_lo"]) & (s["_cand"] > final_candidates)
@@ -97,6 +88,11 @@ def exact_median_by(df: DataFrame, keys: Sequence[str], value: str,
         open_state = state.where(is_open(state))
         if open_state.limit(1).count() == 0:
             break
+        if not persisted:
+            # Narrowing rounds rescan the values: keep the two-column
+            # projection instead of recomputing the input each round.
+            present = present.persist(StorageLevel.MEMORY_AND_DISK)
+            persisted = True
         bucket = F.least(
             F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * buckets),
             F.lit(buckets - 1)).cast("int")
@@ -121,9 +117,14 @@ def exact_median_by(df: DataFrame, keys: Sequence[str], value: str,
     ranked = (candidates(pending).withColumn("_r", F.row_number().over(wr))
               .where(F.col("_r") == F.col("_k") - F.col("_below"))
               .select(*skeys, "_k", F.col("_v").alias("_x")))
-    medians = settled.unionByName(ranked).groupBy(*skeys).agg(F.avg("_x").alias(median))
-    out = (counts.join(medians, _on_keys(counts, keys), "left")
-           .select(*keys, median, count_name))
-    out = _materialize(out)
-    vals.unpersist()
+    medians = (settled.unionByName(ranked).groupBy(*skeys).agg(F.avg("_x").alias(median))
+               .select(*[F.col(sk).alias(f"_m{i}") for i, sk in enumerate(skeys)], median))
+    on = reduce(lambda a, b: a & b,
+                [F.col(sk).eqNullSafe(F.col(f"_m{i}")) for i, sk in enumerate(skeys)])
+    out = (stats.join(medians, on, "left")
+           .select(*[F.col(sk).alias(k) for k, sk in zip(keys, skeys)], median,
+                   F.col("_all").alias(count_name)))
+    if persisted:
+        out = _materialize(out)
+        present.unpersist()
     return out

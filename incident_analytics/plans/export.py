@@ -8,7 +8,8 @@ from incident_analytics.config import fresh_location
 from incident_analytics.plans.assaults import assault_age_groups
 from incident_analytics.plans.closure import top_closure_areas
 from incident_analytics.plans.income import income_per_person
-from incident_analytics.plans.ingest import rows_written, write_and_read_back
+from incident_analytics.plans.ingest import rows_written
+from incident_analytics.sources.files import read_parquet, write_tables
 from incident_analytics.plans.weapons import weapon_station_distance
 from incident_analytics.sources.tables import (
     census_table, code_lines, crime_reports, income_table, stations_table,
@@ -32,9 +33,10 @@ def export_analysis_results(spark: SparkSession, root: str, out_root: str) -> Da
     """Write each analysis under ``out_root/<name>`` (replacing earlier
     output) and report the rows of each written table."""
     base = out_root.rstrip("/")
-    written = {name: write_and_read_back(df, f"{base}/{name}")
-               for name, df in analysis_results(spark, root).items()}
-    return rows_written(written, "analysis")
+    results = analysis_results(spark, root)
+    write_tables({f"{base}/{name}": df for name, df in results.items()})
+    return rows_written({name: read_parquet(spark, f"{base}/{name}") for name in results},
+                        "analysis")
 
 
 def run_analysis_results_export(spark: SparkSession, root: str) -> DataFrame:

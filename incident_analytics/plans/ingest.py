@@ -25,7 +25,9 @@ from incident_analytics.schemas import (
     CRIMES_NEW, CRIMES_OLD, INCOME, INCOME_RENAMES, INCOME_SCHEMA, MO_CODES,
     STATION_RENAMES, STATION_SCHEMA, STATIONS,
 )
-from incident_analytics.sources.files import read_csv, read_lines, read_parquet, write_table
+from incident_analytics.sources.files import (
+    read_csv, read_lines, read_parquet, write_table, write_tables,
+)
 from incident_analytics.sources.tables import read_source
 
 # Output folder of each dataset under the output root.
@@ -108,17 +110,17 @@ def ingest_all(spark: SparkSession, sources: Mapping[str, DataFrame], out_root:
     counts the written tables, read back from storage.
     """
     root = out_root.rstrip("/")
-    written = {
-        "incidents": ingest_crime_reports(
-            {CRIMES_OLD: sources[CRIMES_OLD], CRIMES_NEW: sources[CRIMES_NEW]},
-            f"{root}/{OUTPUT_NAMES['incidents']}"),
-        "police_stations": ingest_police_stations(
-            sources[STATIONS], f"{root}/{OUTPUT_NAMES['police_stations']}"),
-        "mo_codes": ingest_mo_codes(sources[MO_CODES], f"{root}/{OUTPUT_NAMES['mo_codes']}"),
-        "census": ingest_census_zip(sources[CENSUS], f"{root}/{OUTPUT_NAMES['census']}"),
-        "income": ingest_income_2015(sources[INCOME], f"{root}/{OUTPUT_NAMES['income']}"),
+    frames = {
+        "incidents": incidents_frame({CRIMES_OLD: sources[CRIMES_OLD],
+                                      CRIMES_NEW: sources[CRIMES_NEW]}),
+        "police_stations": stations_frame(sources[STATIONS]),
+        "mo_codes": mo_codes_frame(sources[MO_CODES]),
+        "census": census_frame(sources[CENSUS]),
+        "income": income_frame(sources[INCOME]),
     }
-    return rows_written(written, "dataset")
+    paths = {name: f"{root}/{OUTPUT_NAMES[name]}" for name in frames}
+    write_tables({paths[name]: df for name, df in frames.items()})
+    return rows_written({name: read_parquet(spark, paths[name]) for name in frames}, "dataset")
 
 
 def rows_written(tables: Mapping[str, DataFrame], label: str) -> DataFrame:

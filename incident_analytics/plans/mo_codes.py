@@ -10,15 +10,13 @@ from incident_analytics.operators import join_dimension
 from incident_analytics.sources.tables import code_lines, crime_reports
 
 
-def _token_multiplicities(crimes: DataFrame) -> DataFrame:
-    """One row per (incident row, distinct token) with the token's count in
-    that row.  Repeated tokens within a row are counted once for ``reports``."""
-    tokens = tokenize("mocodes")
-    per_row = F.transform(F.array_distinct(tokens),
-                          lambda t: F.struct(t.alias("code"),
-                                             F.size(F.filter(tokens, lambda x: x == t)).alias("k")))
-    return (crimes.select(F.explode(per_row).alias("_t"))
-            .select(F.col("_t.code").alias("code"), F.col("_t.k").alias("k")))
+def _token_occurrences(crimes: DataFrame) -> DataFrame:
+    """One row per token occurrence, with ``first`` = 1 on the token's first
+    occurrence in its row (so summing ``first`` counts rows, not repeats)."""
+    tokens = crimes.select(tokenize("mocodes").alias("_tokens"))
+    return (tokens.select("_tokens", F.posexplode("_tokens").alias("_pos", "code"))
+            .select("code", (F.array_position("_tokens", F.col("code")) == F.col("_pos") + 1)
+                    .cast("int").alias("first")))
 
 
 def mo_code_frequencies(crimes: DataFrame, lines: DataFrame) -> DataFrame:
@@ -29,9 +27,10 @@ def mo_code_frequencies(crimes: DataFrame, lines: DataFrame) -> DataFrame:
     partial row per task); the code list is a size-checked dimension joined
     to the aggregated tokens, not to the incidents.
     """
-    freq = (_token_multiplicities(crimes.where(F.col("mocodes").isNotNull()))
+    freq = (_token_occurrences(crimes.where(F.col("mocodes").isNotNull()))
             .groupBy("code")
-            .agg(F.count(F.lit(1)).alias("reports"), F.sum("k").cast("long").alias("occurrences")))
+            .agg(F.sum("first").cast("long").alias("reports"),
+                 F.count(F.lit(1)).alias("occurrences")))
     code, _ = split_code_line("value")
     known = (lines.select(code.alias("_known")).where(F.col("_known").isNotNull())
              .distinct())

@@ -6,6 +6,9 @@ HDFS and object stores all work the same way.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,6 +74,22 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     df.write.mode(mode).option("compression", compression).parquet(path)
 
 
+def write_tables(tables: Mapping[str, DataFrame], mode: str = "overwrite",
+                 compression: str = "snappy", max_parallel: int = 8) -> None:
+    """Write several independent tables, submitting their jobs concurrently.
+
+    Spark schedules jobs from different threads side by side, so small
+    tables are written while the large one still has tasks running, instead
+    of each waiting for the cluster to drain.  ``tables`` maps output paths
+    to DataFrames.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
+        futures = [pool.submit(write_table, df, path, mode, compression)
+                   for path, df in tables.items()]
+        for f in futures:
+            f.result()
+
+
 def query_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
     """Expose DataFrames as temporary views under the given names and run SQL."""
     for name, df in tables.items():
