@@ -1,17 +1,17 @@
-"""Nearest point of a reference set, for every row of a large table.
+"""Nearest point of a set of sites, for every row of a large table.
 
-Small reference sets (a city's police stations) are inlined into one
+Small site lists (a city's police stations) are inlined into one
 expression that takes the minimum distance over all of them.  Large ones are
 searched exactly without pairing every row with every point:
 
 * points become unit vectors on the sphere, where the chord between two
   points grows with their great-circle distance, so the nearest by chord is
   the nearest by haversine;
-* space is cut into cubes of side ``s``; each reference point is copied into
+* space is cut into cubes of side ``s``; each site is copied into
   its own cube and the 26 around it, and rows join the copies of their own
   cube on equality (a hash join, split by adaptive execution when one cube
   is crowded);
-* a reference point outside the 3x3x3 block around a row's cube is more than
+* a site outside the 3x3x3 block around a row's cube is more than
   ``s`` away by chord, so a row whose best candidate is within ``s`` is
   final; the others go to the next round with cubes twice as large, until a
   cube spans the whole sphere.

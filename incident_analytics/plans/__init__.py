@@ -12,12 +12,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """The DuckDB statement stating what analysis ``name`` returns."""
+def expected_sql(name: str) -> str:
+    """The DuckDB statement giving the rows analysis ``name`` returns."""
     return (resources.files(__package__) / "sql" / f"{name}.duckdb.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     folder = resources.files(__package__) / "sql"
     return sorted(p.name[: -len(".duckdb.sql")] for p in folder.iterdir()
                   if p.name.endswith(".duckdb.sql"))

@@ -1,4 +1,4 @@
--- analysis_results_export: reference statement for DuckDB over the source tables as views.
+-- analysis_results_export: the expected rows, as a DuckDB statement over the six source tables as views.
 WITH crimes AS (
   SELECT *, 'crimes_2010_2019' AS source_file FROM crimes_2010_2019
   UNION ALL

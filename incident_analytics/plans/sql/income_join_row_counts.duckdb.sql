@@ -1,4 +1,4 @@
--- income_join_row_counts: reference statement for DuckDB over the source tables as views.
+-- income_join_row_counts: the expected rows, as a DuckDB statement over the six source tables as views.
 WITH ipp AS (
   SELECT c.zip_code, c.average_household_size AS avg_household_size,
          CASE WHEN regexp_full_match(trim(regexp_replace(i.estimated_median_income, '[$,]', '', 'g')), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(regexp_replace(i.estimated_median_income, '[$,]', '', 'g')) AS DOUBLE) END AS median_income

@@ -1,4 +1,4 @@
--- ingest_mo_codes: reference statement for DuckDB over the source tables as views.
+-- ingest_mo_codes: the expected rows, as a DuckDB statement over the six source tables as views.
 WITH codes AS (
   SELECT CASE WHEN strpos(value, ' ') > 0 THEN substr(value, 1, strpos(value, ' ') - 1) ELSE value END AS code,
          CASE WHEN strpos(value, ' ') > 0 THEN substr(value, strpos(value, ' ') + 1) END AS description
