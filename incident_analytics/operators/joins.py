@@ -52,13 +52,22 @@ def flag_any_token(df: DataFrame, tokens: Column, lookup: DataFrame, value_col:
     A lookup set of at most ``max_inline`` distinct values is fetched (the
     fetch itself stops after ``max_inline + 1`` values) and inlined as a
     hashed set that each token is probed against: one pass over ``df``, no
-    shuffle, no Python.  A larger set takes a distributed path:
-    rows get a temporary id, their distinct tokens are exploded and
-    semi-joined to the lookup on equality, and the matching ids are joined
-    back, so no side is ever collected unchecked.
+    shuffle, no Python.  A larger set is first cut down to the values that
+    occur among the tokens at all, which usually fits.  Otherwise the
+    distributed path runs: rows get a temporary id, their distinct tokens
+    are exploded and semi-joined to the lookup on equality (adaptive
+    execution splits a hot token's partition), and the matching ids are
+    joined back, so no side is ever collected unchecked.
     """
     values = lookup.select(F.col(value_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
     fetched = values.limit(max_inline + 1).collect()
+    if len(fetched) > max_inline:
+        # Too many lookup values to inline.  Only those that occur as tokens
+        # matter: intersect with the tokens' vocabulary (deduplicated
+        # map-side, so hot tokens cost nothing extra) and try again.
+        vocabulary = df.select(F.explode(tokens).alias("_v")).distinct()
+        used = values.join(vocabulary, "_v", "left_semi")
+        fetched = used.limit(max_inline + 1).collect()
     if len(fetched) <= max_inline:
         codes = sorted(r["_v"] for r in fetched)
         if not codes:

@@ -23,17 +23,18 @@ def token_rows(spark):
 
 @pytest.fixture(scope="module")
 def lookup(spark):
-    return spark.createDataFrame([("0100",), ("0200",), ("0200",)], "code string")
+    # 0999 occurs in no row, so the occurring set (0100, 0200) is smaller.
+    return spark.createDataFrame([("0100",), ("0200",), ("0200",), ("0999",)], "code string")
 
 
-@pytest.mark.parametrize("max_inline", [1000, 0])
+@pytest.mark.parametrize("max_inline", [1000, 2, 1, 0])
 def test_flag_any_token_whole_tokens(spark, token_rows, lookup, max_inline):
     out = flag_any_token(token_rows, tokenize("codes"), lookup, "code", "hit", max_inline)
     got = sorted((r["id"], r["hit"]) for r in out.collect())
     assert got == [(1, 1), (2, 0), (3, 0), (4, 0), (5, 0), (6, 1), (6, 1), (7, 1)]
 
 
-@pytest.mark.parametrize("max_inline", [1000, 0])
+@pytest.mark.parametrize("max_inline", [1000, 1, 0])
 def test_semi_join_keeps_each_row_once(spark, token_rows, lookup, max_inline):
     out = semi_join_tokens(token_rows, tokenize("codes"), lookup, "code", max_inline)
     assert sorted(r["id"] for r in out.collect()) == [1, 6, 6, 7]
