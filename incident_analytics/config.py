@@ -8,7 +8,6 @@ session's ``spark.checkpoint.dir``, which a cluster points at shared storage.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,8 +41,6 @@ def build_session(master: str = "local[*]", app_name: str = "incident-analytics"
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir:
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
@@ -66,11 +63,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, kind: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{kind}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Let ``Dataset.checkpoint()`` use the configured shared folder."""
-    root = checkpoint_root(spark)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
