@@ -53,7 +53,9 @@ def monthly_incident_counts(crimes: DataFrame) -> DataFrame:
     return count_by(base, "area_id", "month", name="incidents")
 
 
-def _delays(crimes: DataFrame) -> DataFrame:
+def report_delays(crimes: DataFrame) -> DataFrame:
+    """(area_id, delay): days from occurrence to report, both dates parsed
+    strictly; rows without both dates or without an area are left out."""
     delay = F.datediff(parse_report_date("date_rptd"), parse_report_date("date_occ"))
     return (crimes.select(F.col("area").alias("area_id"), delay.alias("delay"))
             .where(F.col("area_id").isNotNull() & F.col("delay").isNotNull()))
@@ -61,7 +63,7 @@ def _delays(crimes: DataFrame) -> DataFrame:
 
 def report_delay_by_area(crimes: DataFrame, late_after_days: int = 365) -> DataFrame:
     """Days from occurrence to report per area: mean, maximum, late reports."""
-    return _delays(crimes).groupBy("area_id").agg(
+    return report_delays(crimes).groupBy("area_id").agg(
         F.count(F.lit(1)).alias("reports"),
         F.avg("delay").alias("avg_delay_days"),
         F.max("delay").alias("max_delay_days"),
@@ -71,7 +73,7 @@ def report_delay_by_area(crimes: DataFrame, late_after_days: int = 365) -> DataF
 def report_delay_quantiles(crimes: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles and 99th percentile of report delay per area."""
     return approx_quantiles_by(
-        _delays(crimes), ["area_id"], "delay", [0.25, 0.5, 0.75, 0.99],
+        report_delays(crimes), ["area_id"], "delay", [0.25, 0.5, 0.75, 0.99],
         ["p25_days", "p50_days", "p75_days", "p99_days"], accuracy, count_name="reports")
 
 
