@@ -54,10 +54,10 @@ def flag_any_token(df: DataFrame, tokens: Column, lookup: DataFrame, value_col:
     hashed set that each token is probed against: one pass over ``df``, no
     shuffle, no Python.  A larger set is first cut down to the values that
     occur among the tokens at all, which usually fits.  Otherwise the
-    distributed path runs: rows get a temporary id, their distinct tokens
-    are exploded and semi-joined to the lookup on equality (adaptive
-    execution splits a hot token's partition), and the matching ids are
-    joined back, so no side is ever collected unchecked.
+    distributed path runs: the distinct token lists are exploded and
+    semi-joined to the lookup on equality (adaptive execution splits a hot
+    token's partition), and the matching lists are joined back to the rows,
+    so no side is ever collected unchecked.
     """
     values = lookup.select(F.col(value_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
     fetched = values.limit(max_inline + 1).collect()
@@ -76,14 +76,19 @@ def flag_any_token(df: DataFrame, tokens: Column, lookup: DataFrame, value_col:
         # token costs one lookup however many codes there are.
         hit = F.exists(tokens, lambda t: t.isin(codes))
         return df.withColumn(out_col, F.coalesce(hit, F.lit(False)).cast("int"))
-    tagged = df.withColumn("_row_id", F.monotonically_increasing_id())
-    hits = (tagged.select("_row_id", F.explode(F.array_distinct(tokens)).alias("_v"))
+    # Distributed path.  The flag depends only on the token list, so it is
+    # computed once per distinct list (far fewer than rows; deduplicated
+    # map-side) and joined back on the list itself: no row ids, and the same
+    # result whenever a partition is recomputed.
+    keyed = df.withColumn("_tokens", tokens)
+    lists = keyed.select("_tokens").where(F.col("_tokens").isNotNull()).distinct()
+    hits = (lists.select("_tokens", F.explode(F.array_distinct("_tokens")).alias("_v"))
             .join(values, "_v", "left_semi")
-            .select("_row_id").distinct()
+            .select("_tokens").distinct()
             .withColumn("_hit", F.lit(1)))
-    return (tagged.join(hits, "_row_id", "left")
+    return (join_dimension(keyed, hits, "_tokens", how="left")
             .withColumn(out_col, F.coalesce(F.col("_hit"), F.lit(0)))
-            .drop("_row_id", "_hit"))
+            .drop("_tokens", "_hit"))
 
 
 def semi_join_tokens(df: DataFrame, tokens: Column, lookup: DataFrame, value_col: str,

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incident_analytics.functions.geo import EARTH_RADIUS_KM, haversine_km
+from incident_analytics.operators.joins import join_dimension
 from incident_analytics.operators.lineage import materialize
 
 _OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
@@ -51,13 +52,16 @@ def nearest_inline(lat: Column, lon: Column, points: list[tuple[float, float]])
 def nearest_by_cells(rows: DataFrame, ref: DataFrame, lat: str, lon: str, ref_lat: str,
                      ref_lon: str, out_col: str, n_ref: int) -> DataFrame:
     """``rows`` plus ``out_col``: km to the nearest point of ``ref`` (NULL when
-    ``ref`` is empty or the row has no coordinates).  Exact; see module doc."""
-    # Ids must stay the same when a lost partition is recomputed.
-    tagged = materialize(rows.withColumn("_nid", F.monotonically_increasing_id()))
-    rx = _unit_vector(F.col(lat), F.col(lon))
-    pending = tagged.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
-        "_nid", F.col(lat).alias("_la"), F.col(lon).alias("_lo"),
-        *[c.alias(f"_r{i}") for i, c in enumerate(rx)])
+    ``ref`` is empty or the row has no coordinates).  Exact; see module doc.
+
+    The search runs once per distinct (lat, lon), deduplicated map-side, and
+    the answers are joined back on the coordinates, so repeated locations
+    cost nothing extra and a recomputed partition gives the same result.
+    """
+    points = (rows.select(F.col(lat).alias("_la"), F.col(lon).alias("_lo"))
+              .where(F.col("_la").isNotNull() & F.col("_lo").isNotNull()).distinct())
+    pending = points.select("_la", "_lo", *[c.alias(f"_r{i}") for i, c in enumerate(
+        _unit_vector(F.col("_la"), F.col("_lo")))])
     sx = _unit_vector(F.col(ref_lat), F.col(ref_lon))
     refs = ref.where(F.col(ref_lat).isNotNull() & F.col(ref_lon).isNotNull()).select(
         F.col(ref_lat).alias("_sla"), F.col(ref_lon).alias("_slo"),
@@ -76,25 +80,24 @@ def nearest_by_cells(rows: DataFrame, ref: DataFrame, lat: str, lon: str, ref_la
             _cells([F.col(f"_r{i}") for i in range(3)], side))])
         chord = F.sqrt(sum((F.col(f"_r{i}") - F.col(f"_s{i}")) ** 2 for i in range(3)))
         best = (probe.join(copies, [f"_c{i}" for i in range(3)], "inner")
-                .groupBy("_nid")
+                .groupBy("_la", "_lo")
                 .agg(F.min(haversine_km("_la", "_lo", "_sla", "_slo")).alias("_km"),
                      F.min(chord).alias("_chord")))
         done = best if last else best.where(F.col("_chord") <= F.lit(side))
-        done = done.select("_nid", "_km")
-        done = materialize(done)
+        done = materialize(done.select("_la", "_lo", "_km"))
         found.append(done)
         if last:
             break
-        pending = pending.join(done, "_nid", "left_anti")
-        pending = materialize(pending)
+        pending = materialize(pending.join(done, ["_la", "_lo"], "left_anti"))
         if pending.limit(1).count() == 0:
             break
         side *= 2.0
     distances = found[0]
     for d in found[1:]:
         distances = distances.unionByName(d)
-    return (tagged.join(distances, "_nid", "left")
-            .withColumnRenamed("_km", out_col).drop("_nid"))
+    distances = distances.select(F.col("_la").alias(lat), F.col("_lo").alias(lon),
+                                 F.col("_km").alias(out_col))
+    return join_dimension(rows, distances, [lat, lon], how="left").select(*rows.columns, out_col)
 
 
 __all__ = ["EARTH_RADIUS_KM", "nearest_by_cells", "nearest_inline"]
