@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from incident_analytics.config import fresh_location
 from incident_analytics.functions import split_code_line
+from incident_analytics.operators import union_all
 from incident_analytics.schemas import (
     CENSUS, CENSUS_RENAMES, CENSUS_SCHEMA, CRIME_COLUMNS, CRIME_RENAMES, CRIME_SCHEMA,
     CRIMES_NEW, CRIMES_OLD, INCOME, INCOME_RENAMES, INCOME_SCHEMA, MO_CODES,
@@ -50,10 +51,7 @@ def incidents_frame(reports: Mapping[str, DataFrame]) -> DataFrame:
         cols = [F.col(df.columns[i]).alias(CRIME_RENAMES.get(c, c))
                 for i, c in enumerate(CRIME_COLUMNS)]
         parts.append(df.select(*cols, F.lit(name).alias("source_file")))
-    out = parts[0]
-    for df in parts[1:]:
-        out = out.union(df)
-    return out
+    return union_all(*parts)
 
 
 def stations_frame(stations: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_analytics.functions import haversine_km, point_filter
-from incident_analytics.operators import join_dimension
+from incident_analytics.operators import join_dimension, mean_and_count_by
 from incident_analytics.sources.tables import crime_reports, stations_table
 
 
@@ -32,10 +32,9 @@ def station_distance_by_area(crimes: DataFrame, stations: DataFrame) -> DataFram
           .where(point_filter("station_lat", "station_lon")))
     incidents = crimes.select("area", "area_name", "lat", "lon").where(point_filter("lat", "lon"))
     pairs = join_dimension(incidents, st, F.col("area") == F.col("prec"))
-    return (pairs.groupBy("area_name")
-            .agg(F.avg(haversine_km("lat", "lon", "station_lat", "station_lon"))
-                 .alias("avg_distance_km"),
-                 F.count(F.lit(1)).alias("incidents")))
+    return mean_and_count_by(pairs, ["area_name"],
+                             haversine_km("lat", "lon", "station_lat", "station_lon"),
+                             mean="avg_distance_km", n="incidents")
 
 
 def station_coverage(crimes: DataFrame, stations: DataFrame) -> DataFrame:

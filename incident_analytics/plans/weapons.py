@@ -23,7 +23,8 @@ from incident_analytics.functions import (
 )
 from incident_analytics.operators import (
     approx_quantiles_by, distinct_values, exact_median_by, filter_keywords,
-    filter_valid_coords, flag_any_token, join_dimension, semi_join_tokens, top_k,
+    filter_valid_coords, flag_any_token, join_dimension, mean_and_count_by, semi_join_tokens,
+    top_k,
 )
 from incident_analytics.operators.nearest import nearest_by_cells, nearest_inline
 from incident_analytics.sources.tables import code_lines, crime_reports, stations_table
@@ -95,9 +96,8 @@ def weapon_station_distance(crimes: DataFrame, stations: DataFrame, lines: DataF
     """Per area name: mean distance of weapon incidents to the area's own
     station (NULL distances skipped) and the number of pairs, most first."""
     pairs = weapon_station_pairs(crimes, stations, lines, valid_coords_only)
-    return (pairs.groupBy("area_name")
-            .agg(F.avg("distance_km").alias("avg_distance_km"),
-                 F.count(F.lit(1)).alias("incidents"))
+    return (mean_and_count_by(pairs, ["area_name"], "distance_km", mean="avg_distance_km",
+                              n="incidents")
             .orderBy(F.col("incidents").desc(), F.col("area_name").asc_nulls_first()))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incident_analytics.operators.sets import union_all
 from incident_analytics.schemas import (
     CENSUS, CRIMES_NEW, CRIMES_OLD, INCOME, MO_CODES, SOURCE_SCHEMAS, STATIONS,
 )
@@ -38,10 +39,7 @@ def crime_reports(spark: SparkSession, root: str, with_source: bool = False,
         if with_source:
             df = df.withColumn("source_file", F.lit(name))
         parts.append(df)
-    out = parts[0]
-    for df in parts[1:]:
-        out = out.unionByName(df)
-    return out
+    return union_all(*parts, by_name=True)
 
 
 def stations_table(spark: SparkSession, root: str) -> DataFrame:

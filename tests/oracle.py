@@ -21,7 +21,7 @@ def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     return cols, rows
 
 
-def _norm(v):
+def normalize_value(v):
     if v is None:
         return None
     if isinstance(v, float):
@@ -29,7 +29,7 @@ def _norm(v):
             return "nan"
         return float(f"{v:.9g}")
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(normalize_value(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
@@ -40,7 +40,7 @@ def _key(row):
 
 
 def normalized(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+    return sorted((tuple(normalize_value(v) for v in r) for r in rows), key=_key)
 
 
 def assert_same_rows(spark_df, sql: str, root: str) -> None:
