@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incident_analytics.config import BROADCAST_ROW_LIMIT, INLINE_SET_LIMIT
+from incident_analytics.operators.lineage import materialize
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -61,6 +62,10 @@ def flag_any_token(df: DataFrame, tokens: Column, lookup: DataFrame, value_col:
     """
     values = lookup.select(F.col(value_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
     fetched = values.limit(max_inline + 1).collect()
+    if len(fetched) > max_inline and df.isStreaming:
+        raise ValueError(
+            f"a stream can only be matched against at most {max_inline} lookup values; "
+            "raise max_inline or match each micro-batch with foreachBatch")
     if len(fetched) > max_inline:
         # Too many lookup values to inline.  Only those that occur as tokens
         # matter: intersect with the tokens' vocabulary (deduplicated
@@ -82,10 +87,11 @@ def flag_any_token(df: DataFrame, tokens: Column, lookup: DataFrame, value_col:
     # result whenever a partition is recomputed.
     keyed = df.withColumn("_tokens", tokens)
     lists = keyed.select("_tokens").where(F.col("_tokens").isNotNull()).distinct()
-    hits = (lists.select("_tokens", F.explode(F.array_distinct("_tokens")).alias("_v"))
-            .join(values, "_v", "left_semi")
-            .select("_tokens").distinct()
-            .withColumn("_hit", F.lit(1)))
+    hits = materialize(
+        lists.select("_tokens", F.explode(F.array_distinct("_tokens")).alias("_v"))
+        .join(values, "_v", "left_semi")
+        .select("_tokens").distinct()
+        .withColumn("_hit", F.lit(1)))
     return (join_dimension(keyed, hits, "_tokens", how="left")
             .withColumn(out_col, F.coalesce(F.col("_hit"), F.lit(0)))
             .drop("_tokens", "_hit"))

@@ -22,7 +22,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from incident_analytics.config import fresh_location
@@ -49,7 +48,7 @@ def crime_report_stream(spark: SparkSession, folder: str, file_glob: str | None
     return reader.load(folder)
 
 
-def _read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -97,7 +96,7 @@ def streaming_assault_age_groups(spark: SparkSession, folder: str, table_path: s
     agg = assault_rows(stream).groupBy("age_group").agg(F.count(F.lit(1)).alias("incidents"))
     _publish_complete(agg, table_path, checkpoint, trigger)
     schema = "age_group string, incidents bigint"
-    return (_read_result(spark, table_path, T._parse_datatype_string(schema))
+    return (_read_result(spark, table_path, schema)
             .orderBy(F.col("incidents").desc(), F.col("age_group")))
 
 
@@ -109,7 +108,7 @@ def streaming_closure_rates(spark: SparkSession, folder: str, table_path: str,
     _publish_complete(closure_rates_by_area_year(stream), table_path, checkpoint, trigger)
     schema = ("year int, area_name string, total_cases bigint, closed_cases bigint, "
               "closed_rate double")
-    return _read_result(spark, table_path, T._parse_datatype_string(schema))
+    return _read_result(spark, table_path, schema)
 
 
 def streaming_weapon_counts_by_area(spark: SparkSession, folder: str, lines: DataFrame,
@@ -128,7 +127,7 @@ def streaming_weapon_counts_by_area(spark: SparkSession, folder: str, lines: Dat
            .agg(F.count(F.lit(1)).alias("weapon_incidents")))
     _publish_complete(agg, table_path, checkpoint, trigger)
     schema = "area_name string, weapon_incidents bigint"
-    return _read_result(spark, table_path, T._parse_datatype_string(schema))
+    return _read_result(spark, table_path, schema)
 
 
 def streaming_daily_report_counts(spark: SparkSession, folder: str, table_path: str,
@@ -154,7 +153,7 @@ def streaming_daily_report_counts(spark: SparkSession, folder: str, table_path:
               .option("checkpointLocation", checkpoint).option("path", table_path))
     _run(writer, trigger)
     schema = "day date, area_id int, reports bigint"
-    return _read_result(spark, table_path, T._parse_datatype_string(schema))
+    return _read_result(spark, table_path, schema)
 
 
 def _locations(spark: SparkSession, kind: str) -> tuple[str, str]:

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import types as T
+
 from incident_analytics.plans import ingest
 from incident_analytics.schemas import (
     CENSUS, CENSUS_SCHEMA, CRIMES_NEW, CRIMES_OLD, INCOME, MO_CODES, STATIONS,
@@ -43,9 +45,9 @@ def make_sources(folder):
 
 def test_csv_keeps_codes_and_quotes(spark, tmp_path):
     path = write(str(tmp_path / "q.csv"), 'code,text\n0344,"a ""b"", c"\n')
-    schema = "code string, text string"
-    from pyspark.sql import types as T
-    df = read_csv(spark, path, T._parse_datatype_string(schema))
+    schema = T.StructType([T.StructField("code", T.StringType()),
+                           T.StructField("text", T.StringType())])
+    df = read_csv(spark, path, schema)
     assert [tuple(r) for r in df.collect()] == [("0344", 'a "b", c')]
 
 
