@@ -177,3 +177,18 @@ def test_filters_and_renames(spark):
                                 "PARTNER - AGGRAVATED ASSAULT"]
     with pytest.raises(ValueError):
         key_set(df, "d", max_values=2)
+
+
+def test_exact_median_hot_group_default_settings(spark):
+    import numpy as np
+    n = 300_001
+    ids = np.arange(n, dtype=np.int64)
+    values = ((ids * 7919) % 100_003).astype(np.float64) / 7.0
+    df = (spark.range(n)
+          .select(F.when(F.col("id") % 50 == 0, F.lit("small")).otherwise(F.lit("hot")).alias("g"),
+                  (((F.col("id") * 7919) % 100_003).cast("double") / 7.0).alias("v")))
+    got = {r["g"]: (r["median"], r["n"]) for r in exact_median_by(df, ["g"], "v").collect()}
+    hot = values[ids % 50 != 0]
+    small = values[ids % 50 == 0]
+    assert got["hot"] == (pytest.approx(float(np.median(hot)), rel=1e-12), len(hot))
+    assert got["small"] == (pytest.approx(float(np.median(small)), rel=1e-12), len(small))

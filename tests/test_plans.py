@@ -107,3 +107,17 @@ def test_plan_top_closure_limits_per_group(spark, data_dir):
     df = closure.run_top_closure_areas(spark, os.path.join(data_dir, "sf0.001"))
     plan = plan_of(df)
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("module,name", [
+    ("counts", "area_incident_counts"), ("closure", "closure_rates_by_area_year"),
+    ("mo_codes", "mo_code_frequencies"), ("incidents", "duplicate_report_numbers"),
+    ("incidents", "latest_report_versions"), ("weapons", "weapon_share_by_area"),
+])
+def test_plan_combines_map_side(spark, data_dir, module, name):
+    import importlib
+    mod = importlib.import_module(f"incident_analytics.plans.{module}")
+    df = getattr(mod, f"run_{name}")(spark, os.path.join(data_dir, "sf0.001"))
+    plan = plan_of(df)
+    assert "partial_" in plan
+    assert "Python" not in plan
