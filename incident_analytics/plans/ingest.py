@@ -8,7 +8,8 @@ faithful record of what arrived.
 
 Sources can be the original CSV exports and the MO code text file
 (``ingest_files``) or already columnar tables with the raw column names
-(``ingest_tables``).
+(``ingest_all`` with ``source_tables``).  The five writes are submitted
+together, so the small tables are written while the incidents are.
 """
 
 from __future__ import annotations

@@ -13,7 +13,10 @@ Sinks and guarantees:
   than the allowed lateness are dropped.
 
 Jobs run with ``trigger(availableNow=True)`` by default: process everything
-that has arrived, then stop.  Pass ``trigger`` to run continuously.
+that has arrived, then stop, and return the result table.  Pass ``trigger``
+(for example ``{"processingTime": "1 minute"}``) to keep running; the call
+then returns at once with the table as published so far, and the running
+query is listed in ``spark.streams.active``.
 """
 
 from __future__ import annotations
