@@ -83,22 +83,31 @@ def write_and_read_back(df: DataFrame, path: str) -> DataFrame:
 
 
 def ingest_crime_reports(reports: Mapping[str, DataFrame], out_path: str) -> DataFrame:
+    """Stack the crime report files by position into the incidents table
+    (canonical names, ``source_file``, every row kept), write and read back."""
     return write_and_read_back(incidents_frame(reports), out_path)
 
 
 def ingest_police_stations(stations: DataFrame, out_path: str) -> DataFrame:
+    """Write the station list with canonical names (``precinct``,
+    ``station_lon``, ``station_lat``) and read it back."""
     return write_and_read_back(stations_frame(stations), out_path)
 
 
 def ingest_mo_codes(lines: DataFrame, out_path: str) -> DataFrame:
+    """Split each MO code line at its first space into (code, description),
+    write the code table and read it back."""
     return write_and_read_back(mo_codes_frame(lines), out_path)
 
 
 def ingest_census_zip(census: DataFrame, out_path: str) -> DataFrame:
+    """Write census figures by ZIP code with canonical names and read them back."""
     return write_and_read_back(census_frame(census), out_path)
 
 
 def ingest_income_2015(income: DataFrame, out_path: str) -> DataFrame:
+    """Write income by ZIP code and community, currency text kept raw, and
+    read it back."""
     return write_and_read_back(income_frame(income), out_path)
 
 
