@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from incident_analytics.config import fresh_location
@@ -11,33 +13,46 @@ from incident_analytics.plans.income import income_per_person
 from incident_analytics.plans.ingest import rows_written
 from incident_analytics.sources.files import read_parquet, write_tables
 from incident_analytics.plans.weapons import weapon_station_distance
+from incident_analytics.schemas import CENSUS, INCOME, MO_CODES, STATIONS
 from incident_analytics.sources.tables import (
     census_table, code_lines, crime_reports, income_table, stations_table,
 )
 
 
-def analysis_results(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four analyses with their default parameters, as lazy plans."""
-    crimes = crime_reports(spark, root)
+def analysis_results(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four analyses with their default parameters, as lazy plans.
+
+    ``tables`` holds ``crimes`` (both report files stacked) and the other
+    source tables by name, for example ``ingested_tables(spark, out_root)``.
+    """
+    crimes = tables["crimes"]
     return {
         "assault_age_groups": assault_age_groups(crimes),
         "top_closure_areas": top_closure_areas(crimes),
-        "income_per_person": income_per_person(census_table(spark, root),
-                                               income_table(spark, root)),
-        "weapon_station_distance": weapon_station_distance(
-            crimes, stations_table(spark, root), code_lines(spark, root)),
+        "income_per_person": income_per_person(tables[CENSUS], tables[INCOME]),
+        "weapon_station_distance": weapon_station_distance(crimes, tables[STATIONS],
+                                                           tables[MO_CODES]),
     }
 
 
-def export_analysis_results(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+def source_analysis_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables ``analysis_results`` needs, read from a source data root."""
+    return {"crimes": crime_reports(spark, root), STATIONS: stations_table(spark, root),
+            MO_CODES: code_lines(spark, root), CENSUS: census_table(spark, root),
+            INCOME: income_table(spark, root)}
+
+
+def export_analysis_results(spark: SparkSession, tables: Mapping[str, DataFrame],
+                            out_root: str) -> DataFrame:
     """Write each analysis under ``out_root/<name>`` (replacing earlier
     output) and report the rows of each written table."""
     base = out_root.rstrip("/")
-    results = analysis_results(spark, root)
+    results = analysis_results(tables)
     write_tables({f"{base}/{name}": df for name, df in results.items()})
     return rows_written({name: read_parquet(spark, f"{base}/{name}") for name in results},
                         "analysis")
 
 
 def run_analysis_results_export(spark: SparkSession, root: str) -> DataFrame:
-    return export_analysis_results(spark, root, fresh_location(spark, "results"))
+    return export_analysis_results(spark, source_analysis_tables(spark, root),
+                                   fresh_location(spark, "results"))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from incident_analytics.operators.sets import union_all
 from incident_analytics.schemas import (
-    CENSUS, CRIMES_NEW, CRIMES_OLD, INCOME, MO_CODES, SOURCE_SCHEMAS, STATIONS,
+    CENSUS, CENSUS_RENAMES, CENSUS_SCHEMA, CRIME_COLUMNS, CRIME_RENAMES, CRIMES_NEW, CRIMES_OLD,
+    INCOME, INCOME_RENAMES, INCOME_SCHEMA, MO_CODES, SOURCE_SCHEMAS, STATION_RENAMES,
+    STATION_SCHEMA, STATIONS,
 )
 
 
@@ -56,3 +58,35 @@ def census_table(spark: SparkSession, root: str) -> DataFrame:
 
 def income_table(spark: SparkSession, root: str) -> DataFrame:
     return read_source(spark, root, INCOME)
+
+
+def _raw_names(df: DataFrame, renames: dict[str, str], columns: list[str]) -> DataFrame:
+    return df.select(*[F.col(renames.get(c, c)).alias(c) for c in columns])
+
+
+def ingested_tables(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
+    """An ingest output root seen in the shape of the sources, so every
+    analysis can run on ingested tables.
+
+    Keys: ``crimes`` (both report files stacked, with ``source_file``) and
+    the four other source table names.  Canonical names are mapped back to
+    the source names, and MO code lines are rebuilt exactly from their
+    (code, description) split.
+    """
+    root = out_root.rstrip("/")
+    incidents = spark.read.parquet(f"{root}/incidents")
+    crimes = _raw_names(incidents, CRIME_RENAMES, CRIME_COLUMNS + ["source_file"])
+    codes = spark.read.parquet(f"{root}/mo_codes")
+    lines = codes.select(
+        F.when(F.col("description").isNull(), F.col("code"))
+        .otherwise(F.concat(F.col("code"), F.lit(" "), F.col("description"))).alias("value"))
+    return {
+        "crimes": crimes,
+        STATIONS: _raw_names(spark.read.parquet(f"{root}/police_stations"), STATION_RENAMES,
+                             STATION_SCHEMA.fieldNames()),
+        MO_CODES: lines,
+        CENSUS: _raw_names(spark.read.parquet(f"{root}/census"), CENSUS_RENAMES,
+                           CENSUS_SCHEMA.fieldNames()),
+        INCOME: _raw_names(spark.read.parquet(f"{root}/income"), INCOME_RENAMES,
+                           INCOME_SCHEMA.fieldNames()),
+    }

@@ -76,3 +76,28 @@ def test_ingest_files_round_trip_and_rerun(spark, tmp_path):
                      ("0344", "Removes vict property")]
     income = spark.read.parquet(os.path.join(out, "income")).collect()[0]
     assert income["income_raw"] == "$36,000" and income["community"] == 'Town, "North"'
+
+
+def test_analyses_run_on_ingested_tables(spark, data_dir, tmp_path):
+    from incident_analytics.plans import assaults, income, weapons
+    from incident_analytics.sources.tables import (
+        census_table, code_lines, crime_reports, income_table, ingested_tables, stations_table,
+    )
+    from tests.oracle import normalized
+    root = os.path.join(data_dir, "odd")
+    if not os.path.isdir(root):
+        root = os.path.join(data_dir, "sf0.001")
+    out = str(tmp_path / "ingested")
+    ingest.ingest_all(spark, ingest.source_tables(spark, root), out)
+    t = ingested_tables(spark, out)
+    assert normalized(t["crimes"].collect()) == normalized(
+        crime_reports(spark, root, with_source=True).collect())
+    assert normalized(t[MO_CODES].collect()) == normalized(code_lines(spark, root).collect())
+    assert normalized(weapons.weapon_station_distance(t["crimes"], t[STATIONS], t[MO_CODES])
+                      .collect()) == normalized(weapons.run_weapon_station_distance(spark, root)
+                                                .collect())
+    assert normalized(assaults.assault_age_groups(t["crimes"]).collect()) == normalized(
+        assaults.run_assault_age_groups(spark, root).collect())
+    assert normalized(income.income_per_person(t[CENSUS], t[INCOME]).collect()) == normalized(
+        income.income_per_person(census_table(spark, root), income_table(spark, root)).collect())
+    assert stations_table(spark, root).count() == t[STATIONS].count()
