@@ -101,3 +101,17 @@ def test_analyses_run_on_ingested_tables(spark, data_dir, tmp_path):
     assert normalized(income.income_per_person(t[CENSUS], t[INCOME]).collect()) == normalized(
         income.income_per_person(census_table(spark, root), income_table(spark, root)).collect())
     assert stations_table(spark, root).count() == t[STATIONS].count()
+
+
+def test_export_from_ingested_equals_export_from_sources(spark, data_dir, tmp_path):
+    from incident_analytics.plans import export
+    from incident_analytics.sources.tables import ingested_tables
+    root = os.path.join(data_dir, "sf0.001")
+    ingest.ingest_all(spark, ingest.source_tables(spark, root), str(tmp_path / "ingested"))
+    a = export.export_analysis_results(spark, ingested_tables(spark, str(tmp_path / "ingested")),
+                                       str(tmp_path / "results_a"))
+    b = export.export_analysis_results(spark, export.source_analysis_tables(spark, root),
+                                       str(tmp_path / "results_b"))
+    assert sorted(a.collect()) == sorted(b.collect())
+    assert {r["analysis"] for r in a.collect()} == {
+        "assault_age_groups", "top_closure_areas", "income_per_person", "weapon_station_distance"}
