@@ -60,7 +60,11 @@ def exact_median_by(df: DataFrame, keys: Sequence[str], value: str,
     """
     keys = list(keys)
     skeys = [f"_s_{k}" for k in keys]
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v"))
+    # Every later step (group statistics, narrowing rounds, final ranking)
+    # reads this two-column projection, so it is computed once and kept
+    # instead of re-running the upstream plan for each step.
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     stats = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_all"), F.count("_v").alias("_n"),
         F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
@@ -74,7 +78,6 @@ def exact_median_by(df: DataFrame, keys: Sequence[str], value: str,
             (F.floor(F.col("_n") / 2) + 1).cast("long")))).alias("_k"),
         "_lo", "_hi", F.lit(0).cast("long").alias("_below"), F.col("_n").alias("_cand"))
     present = vals.where(F.col("_v").isNotNull())
-    persisted = False
 
     def is_open(s: DataFrame) -> Column:
         return (s["_hi"] > s["_lo"]) & (s["_cand"] > final_candidates)
@@ -88,11 +91,6 @@ def exact_median_by(df: DataFrame, keys: Sequence[str], value: str,
         open_state = state.where(is_open(state))
         if open_state.limit(1).count() == 0:
             break
-        if not persisted:
-            # Narrowing rounds rescan the values: keep the two-column
-            # projection instead of recomputing the input each round.
-            present = present.persist(StorageLevel.MEMORY_AND_DISK)
-            persisted = True
         bucket = F.least(
             F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * buckets),
             F.lit(buckets - 1)).cast("int")
@@ -124,7 +122,6 @@ def exact_median_by(df: DataFrame, keys: Sequence[str], value: str,
     out = (stats.join(medians, on, "left")
            .select(*[F.col(sk).alias(k) for k, sk in zip(keys, skeys)], median,
                    F.col("_all").alias(count_name)))
-    if persisted:
-        out = _materialize(out)
-        present.unpersist()
+    out = _materialize(out)
+    vals.unpersist()
     return out
