@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from incident_analytics.functions import is_closed, loose_year, report_year, strip_text
 from incident_analytics.functions.numbers import round_half_up
-from incident_analytics.operators import rank_within, rate_by, top_k_per_group
+from incident_analytics.operators import (
+    previous_step_value, rank_within, rate_by, top_k_per_group,
+)
 from incident_analytics.schemas import CRIMES_NEW, CRIMES_OLD
 from incident_analytics.sources.files import query_views
 from incident_analytics.sources.tables import crime_reports, read_source
@@ -66,6 +68,23 @@ def top_closure_areas_lenient(crimes: DataFrame, k: int = 3, digits: int = 5) ->
             .orderBy(F.col("year").asc_nulls_first(), F.col("rank")))
 
 
+def closure_rate_change_by_area(crimes: DataFrame) -> DataFrame:
+    """Per area name and report year: cases, closed share, last year's closed
+    share and the change, to show where clearance improves or slips.
+
+    Rows without a parsed report year or an area name are left out.  The
+    comparison is a window over the (area name, year) aggregate, a few dozen
+    rows per area, never over raw rows.
+    """
+    rates = (closure_rates_by_area_year(crimes)
+             .where(F.col("year").isNotNull() & F.col("area_name").isNotNull()))
+    with_prev = previous_step_value(rates, ["area_name"], "year", "closed_rate",
+                                    "prev_closed_rate")
+    return with_prev.select("area_name", "year", "total_cases", "closed_rate",
+                            "prev_closed_rate",
+                            (F.col("closed_rate") - F.col("prev_closed_rate")).alias("change"))
+
+
 def closure_rate_by_crime_type(crimes: DataFrame) -> DataFrame:
     """Closed share of cases per (crime code, description as written)."""
     base = crimes.select(F.col("crm_cd").alias("crime_code"),
@@ -109,3 +128,7 @@ def run_closure_rank_all_areas(spark: SparkSession, root: str) -> DataFrame:
 
 def run_closure_rate_by_crime_type(spark: SparkSession, root: str) -> DataFrame:
     return closure_rate_by_crime_type(crime_reports(spark, root))
+
+
+def run_closure_rate_change_by_area(spark: SparkSession, root: str) -> DataFrame:
+    return closure_rate_change_by_area(crime_reports(spark, root))

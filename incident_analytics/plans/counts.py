@@ -70,6 +70,25 @@ def report_delay_by_area(crimes: DataFrame, late_after_days: int = 365) -> DataF
         F.count(F.when(F.col("delay") > late_after_days, 1)).alias("late_reports"))
 
 
+def report_delay_by_crime_type(crimes: DataFrame, late_after_days: int = 365) -> DataFrame:
+    """Days from occurrence to report per (crime code, description as
+    written): reports with both dates parsed, mean and largest delay, and
+    reports filed more than ``late_after_days`` days after the incident.
+
+    Crime types that are typically reported late (fraud, abuse) stand out
+    here; NULL codes and descriptions form groups.
+    """
+    delay = F.datediff(parse_report_date("date_rptd"), parse_report_date("date_occ"))
+    base = (crimes.select(F.col("crm_cd").alias("crime_code"),
+                          F.col("crm_cd_desc").alias("description"), delay.alias("delay"))
+            .where(F.col("delay").isNotNull()))
+    return base.groupBy("crime_code", "description").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.avg("delay").alias("avg_delay_days"),
+        F.max("delay").alias("max_delay_days"),
+        F.count(F.when(F.col("delay") > late_after_days, 1)).alias("late_reports"))
+
+
 def report_delay_quantiles(crimes: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles and 99th percentile of report delay per area."""
     return approx_quantiles_by(
@@ -185,3 +204,7 @@ def run_approx_distinct_reports_by_area(spark: SparkSession, root: str) -> DataF
 
 def run_valid_coordinate_counts(spark: SparkSession, root: str) -> DataFrame:
     return valid_coordinate_counts(crime_reports(spark, root))
+
+
+def run_report_delay_by_crime_type(spark: SparkSession, root: str) -> DataFrame:
+    return report_delay_by_crime_type(crime_reports(spark, root))

@@ -1,8 +1,9 @@
-"""Incident profiles: time of day, victims, weapon types and hotspots."""
+"""Incident profiles: time of day, victims, weapon types, crime mix, hotspots
+and repeat locations."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incident_analytics.functions import point_filter
@@ -58,6 +59,45 @@ def incident_hotspots(crimes: DataFrame, cells_per_degree: int = 100, k: int = 1
     return top_k(counts, [F.col("incidents").desc(), F.col("lat_cell"), F.col("lon_cell")], k)
 
 
+def area_crime_mix(crimes: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent crime descriptions per area name, with each
+    one's share of all the area's reports, ranked (ties by description).
+
+    The share's denominator counts every row of the area, also rows without
+    a description.  Counts aggregate map-side first; the area totals and the
+    ranking are windows over that aggregate and share one shuffle.
+    """
+    counts = count_by(crimes, "area_name", F.col("crm_cd_desc").alias("description"),
+                      name="incidents")
+    total = F.sum("incidents").over(Window.partitionBy("area_name"))
+    shares = (counts.withColumn("area_share", F.col("incidents") / total)
+              .where(F.col("description").isNotNull()))
+    return top_k_per_group(shares, ["area_name"],
+                           [F.col("incidents").desc(), F.col("description").asc()], k) \
+        .select("area_name", "description", "incidents", "area_share", "rank")
+
+
+def normalized_location(c: str) -> Column:
+    """Street address with every run of white space made one space and the
+    ends trimmed, so padded and unpadded spellings of one address agree."""
+    return F.trim(F.regexp_replace(F.col(c), r"\s+", " "))
+
+
+def repeat_incident_locations(crimes: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` street addresses with the most incident reports (ties by
+    address), with the number of distinct crime codes reported there.
+
+    Addresses are compared after white-space normalisation; missing or blank
+    addresses are left out.  Counts combine map-side, so one address holding
+    a large share of reports never gathers raw rows in one task.
+    """
+    base = (crimes.select(normalized_location("location").alias("location"), "crm_cd")
+            .where(F.col("location").isNotNull() & (F.col("location") != "")))
+    counts = base.groupBy("location").agg(F.count(F.lit(1)).alias("incidents"),
+                                          F.countDistinct("crm_cd").alias("crime_types"))
+    return top_k(counts, [F.col("incidents").desc(), F.col("location")], k)
+
+
 def run_hourly_incident_profile(spark: SparkSession, root: str) -> DataFrame:
     return hourly_incident_profile(crime_reports(spark, root))
 
@@ -72,3 +112,11 @@ def run_top_weapon_types_by_area(spark: SparkSession, root: str) -> DataFrame:
 
 def run_incident_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return incident_hotspots(crime_reports(spark, root))
+
+
+def run_area_crime_mix(spark: SparkSession, root: str) -> DataFrame:
+    return area_crime_mix(crime_reports(spark, root))
+
+
+def run_repeat_incident_locations(spark: SparkSession, root: str) -> DataFrame:
+    return repeat_incident_locations(crime_reports(spark, root))

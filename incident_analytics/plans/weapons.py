@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_analytics.functions import (
-    haversine_km, matched_keywords, point_filter, report_year, split_code_line, tokenize,
+    haversine_km, matched_keywords, parse_report_date, point_filter, report_year, split_code_line,
+    tokenize,
 )
 from incident_analytics.operators import (
     approx_quantiles_by, distinct_values, exact_median_by, filter_keywords,
@@ -128,6 +129,20 @@ def weapon_incidents_by_year(crimes: DataFrame, lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("weapon_incidents")))
 
 
+def weapon_incidents_by_month(crimes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Monthly series of weapon-related incidents per area number, by the
+    month the incident occurred (first day of the month).
+
+    Rows whose occurrence date does not parse strictly, or without an area,
+    are left out; months without weapon incidents are absent, not zero.
+    """
+    weapon = weapon_incidents(crimes.select("area", "date_occ", "mocodes"), lines)
+    month = F.trunc(parse_report_date("date_occ"), "month")
+    base = (weapon.select(F.col("area").alias("area_id"), month.alias("month"))
+            .where(F.col("area_id").isNotNull() & F.col("month").isNotNull()))
+    return base.groupBy("area_id", "month").agg(F.count(F.lit(1)).alias("weapon_incidents"))
+
+
 def median_weapon_distance_by_area(crimes: DataFrame, stations: DataFrame,
                                    lines: DataFrame) -> DataFrame:
     """Exact median own-station distance of weapon incidents per area name."""
@@ -229,3 +244,5 @@ def run_nearest_station_distance(spark: SparkSession, root: str) -> DataFrame:
                                     code_lines(spark, root))
 
 
+def run_weapon_incidents_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return weapon_incidents_by_month(crime_reports(spark, root), code_lines(spark, root))
