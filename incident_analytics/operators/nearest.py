@@ -11,6 +11,11 @@ searched exactly without pairing every row with every point:
   its own cube and the 26 around it, and rows join the copies of their own
   cube on equality (a hash join, split by adaptive execution when one cube
   is crowded);
+* the first ``s`` is read off the sites themselves: the largest side, on a
+  ladder of halvings, at which no cube holds more than a few distinct
+  sites.  Sites cluster (a city's stations fill one small patch of the
+  sphere), so a side derived from the site count alone would put them all
+  in one cube and pair every row with every site;
 * a site outside the 3x3x3 block around a row's cube is more than
   ``s`` away by chord, so a row whose best candidate is within ``s`` is
   final; the others go to the next round with cubes twice as large, until a
@@ -19,8 +24,6 @@ searched exactly without pairing every row with every point:
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +33,40 @@ from incident_analytics.operators.lineage import materialize
 
 _OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
 
+# Most distinct sites that one cube may hold in the first round.
+MAX_SITES_PER_CUBE = 32
+# Cube sides (chord lengths on the unit sphere) tried for the first round:
+# 2, which spans the whole sphere, halved 30 times down to about 2e-9 (about
+# a centimetre on the Earth).
+_SIDE_LADDER = [2.0 / 2 ** level for level in range(31)]
+
 
 def _unit_vector(lat: Column, lon: Column) -> list[Column]:
     la, lo = F.radians(lat), F.radians(lon)
     return [F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)]
 
 
-def _cells(coords: list[Column], side: float) -> list[Column]:
-    return [F.floor((c + F.lit(1.0)) / F.lit(side)).cast("long") for c in coords]
+def _cells(coords: list[Column], side: float | Column) -> list[Column]:
+    side_col = side if isinstance(side, Column) else F.lit(side)
+    return [F.floor((c + F.lit(1.0)) / side_col).cast("long") for c in coords]
+
+
+def _start_side(sites: DataFrame, max_per_cube: int) -> float:
+    """The largest side on the ladder at which no cube holds more than
+    ``max_per_cube`` of the (distinct) sites; the smallest side if none does.
+
+    One aggregation over the sites (each counted once per ladder step,
+    combined map-side) and a one-row answer.
+    """
+    side = F.explode(F.array(*[F.lit(v) for v in _SIDE_LADDER])).alias("_side")
+    per_cube = (sites.select("_s0", "_s1", "_s2", side)
+                .select("_side", *[c.alias(f"_c{i}") for i, c in enumerate(
+                    _cells([F.col(f"_s{i}") for i in range(3)], F.col("_side")))])
+                .groupBy("_side", "_c0", "_c1", "_c2").agg(F.count(F.lit(1)).alias("_n")))
+    row = (per_cube.groupBy("_side").agg(F.max("_n").alias("_busiest"))
+           .where(F.col("_busiest") <= max_per_cube)
+           .agg(F.max("_side").alias("_side")).first())
+    return row["_side"] if row is not None and row["_side"] is not None else _SIDE_LADDER[-1]
 
 
 def nearest_inline(lat: Column, lon: Column, points: list[tuple[float, float]]) -> Column:
@@ -50,23 +79,30 @@ def nearest_inline(lat: Column, lon: Column, points: list[tuple[float, float]])
 
 
 def nearest_by_cells(rows: DataFrame, ref: DataFrame, lat: str, lon: str, ref_lat: str,
-                     ref_lon: str, out_col: str, n_ref: int) -> DataFrame:
+                     ref_lon: str, out_col: str,
+                     max_per_cube: int = MAX_SITES_PER_CUBE) -> DataFrame:
     """``rows`` plus ``out_col``: km to the nearest point of ``ref`` (NULL when
     ``ref`` is empty or the row has no coordinates).  Exact; see module doc.
 
     The search runs once per distinct (lat, lon), deduplicated map-side, and
     the answers are joined back on the coordinates, so repeated locations
     cost nothing extra and a recomputed partition gives the same result.
+    Sites are deduplicated by coordinates too: only distinct positions can
+    be nearest.
     """
     points = (rows.select(F.col(lat).alias("_la"), F.col(lon).alias("_lo"))
               .where(F.col("_la").isNotNull() & F.col("_lo").isNotNull()).distinct())
     pending = points.select("_la", "_lo", *[c.alias(f"_r{i}") for i, c in enumerate(
         _unit_vector(F.col("_la"), F.col("_lo")))])
-    sx = _unit_vector(F.col(ref_lat), F.col(ref_lon))
-    refs = ref.where(F.col(ref_lat).isNotNull() & F.col(ref_lon).isNotNull()).select(
-        F.col(ref_lat).alias("_sla"), F.col(ref_lon).alias("_slo"),
-        *[c.alias(f"_s{i}") for i, c in enumerate(sx)])
-    side = math.sqrt(4 * math.pi / max(n_ref, 1))
+    sx = _unit_vector(F.col("_sla"), F.col("_slo"))
+    sites = (ref.where(F.col(ref_lat).isNotNull() & F.col(ref_lon).isNotNull())
+             .select(F.col(ref_lat).alias("_sla"), F.col(ref_lon).alias("_slo")).distinct())
+    # Every round and the choice of the first cube side read the sites.
+    refs = materialize(sites.select("_sla", "_slo",
+                                    *[c.alias(f"_s{i}") for i, c in enumerate(sx)]))
+    if refs.limit(1).count() == 0:
+        return rows.withColumn(out_col, F.lit(None).cast("double"))
+    side = _start_side(refs, max_per_cube)
     found = []
     while True:
         last = side >= 2.0

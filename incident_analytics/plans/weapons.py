@@ -186,7 +186,7 @@ def nearest_station_distance(crimes: DataFrame, stations: DataFrame, lines: Data
             "nearest_km", nearest_inline(F.col("lat"), F.col("lon"), points))
     else:
         with_nearest = nearest_by_cells(weapon, st, "lat", "lon", "station_lat", "station_lon",
-                                        "nearest_km", st.count())
+                                        "nearest_km")
     return (with_nearest.groupBy("area_name")
             .agg(F.avg("nearest_km").alias("avg_nearest_km"),
                  F.count(F.lit(1)).alias("incidents")))

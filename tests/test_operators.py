@@ -133,7 +133,7 @@ def test_nearest_by_cells_matches_brute_force(spark):
     rows += [(5000, None, None)]
     df = spark.createDataFrame(rows, "id int, lat double, lon double")
     ref = spark.createDataFrame(refs, "slat double, slon double")
-    grid = nearest_by_cells(df, ref, "lat", "lon", "slat", "slon", "d", len(refs))
+    grid = nearest_by_cells(df, ref, "lat", "lon", "slat", "slon", "d")
     inline = df.withColumn("d", nearest_inline(F.col("lat"), F.col("lon"), refs))
     got = {r["id"]: r["d"] for r in grid.collect()}
     want = {r["id"]: r["d"] for r in inline.collect()}
@@ -143,6 +143,36 @@ def test_nearest_by_cells_matches_brute_force(spark):
             assert got[k] == pytest.approx(v, rel=1e-9)
 
 
+def test_nearest_by_cells_with_clustered_sites(spark):
+    """Hundreds of sites packed into one city-sized patch, repeated sites,
+    and rows near and far: still exact, with a small per-cube bound forcing
+    fine first cubes and several widening rounds."""
+    from incident_analytics.operators.nearest import nearest_by_cells, nearest_inline
+    rnd = random.Random(11)
+    refs = [(34.0 + rnd.random() / 10, -118.3 + rnd.random() / 10) for _ in range(300)]
+    refs += refs[:20]
+    rows = [(i, 34.0 + rnd.random() / 8, -118.3 + rnd.random() / 8) for i in range(120)]
+    rows += [(500 + i, rnd.uniform(-60, 60), rnd.uniform(-180, 180)) for i in range(40)]
+    rows += [(900, 34.05, -118.25), (901, 34.05, -118.25)]
+    df = spark.createDataFrame(rows, "id int, lat double, lon double")
+    ref = spark.createDataFrame(refs, "slat double, slon double")
+    grid = nearest_by_cells(df, ref, "lat", "lon", "slat", "slon", "d", max_per_cube=4)
+    inline = df.withColumn("d", nearest_inline(F.col("lat"), F.col("lon"), refs))
+    got = {r["id"]: r["d"] for r in grid.collect()}
+    want = {r["id"]: r["d"] for r in inline.collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-9)
+
+
+def test_nearest_by_cells_without_sites(spark):
+    from incident_analytics.operators.nearest import nearest_by_cells
+    df = spark.createDataFrame([(1, 34.0, -118.0)], "id int, lat double, lon double")
+    ref = spark.createDataFrame([(None, None)], "slat double, slon double")
+    assert [r["d"] for r in nearest_by_cells(df, ref, "lat", "lon", "slat", "slon",
+                                             "d").collect()] == [None]
+
+
 def test_nearest_station_paths_agree(spark, data_dir):
     import os
     from incident_analytics.plans.weapons import nearest_station_distance
