@@ -1,4 +1,5 @@
-"""Analyses on small hand-made tables and plan-shape checks on the test data."""
+"""Analyses on small hand-made tables (reports, MO code lines and stations
+made up for the test) and plan-shape checks on the test data."""
 
 import os
 
@@ -12,7 +13,7 @@ from tests.oracle import normalized
 
 
 def crimes_of(spark, rows):
-    """Crime rows with only the given fields set; the rest NULL."""
+    """Crime reports made up for the test: only the given fields set, the rest NULL."""
     full = [Row(**{f.name: r.get(f.name) for f in CRIME_SCHEMA.fields}) for r in rows]
     return spark.createDataFrame(full, CRIME_SCHEMA)
 
