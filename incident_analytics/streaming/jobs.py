@@ -12,6 +12,10 @@ Sinks and guarantees:
   published once the watermark passes its end, and rows arriving later
   than the allowed lateness are dropped.
 
+Running aggregates keep a few state partitions (``STATE_PARTITIONS``)
+rather than the session's shuffle partition count, since their keys are
+few; the caller's session setting is left as it was.
+
 Jobs run with ``trigger(availableNow=True)`` by default: process everything
 that has arrived, then stop, and return the result table.  Pass ``trigger``
 (for example ``{"processingTime": "1 minute"}``) to keep running; the call
@@ -59,20 +63,47 @@ def _read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _run(writer, trigger: dict[str, Any] | None) -> None:
-    query = writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
-    if (trigger or DEFAULT_TRIGGER).get("availableNow") or (trigger or {}).get("once"):
+# State partitions of the running aggregates.  Their keys are few (age
+# groups, years and area names, open days per area), so a handful of
+# partitions holds all state, however much data streams through: volume is
+# combined before the state shuffle.  A stateful query fixes this count when
+# it first starts, from ``spark.sql.shuffle.partitions``, and keeps it in its
+# checkpoint; left at a large cluster-wide value, every micro-batch would
+# schedule that many mostly empty tasks.  ``None`` keeps the session's value.
+STATE_PARTITIONS = 8
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _run(spark: SparkSession, writer, trigger: dict[str, Any] | None,
+         state_partitions: int | None = None) -> None:
+    """Start the query; wait for it when the trigger processes what has
+    arrived and stops.
+
+    A query copies the session's settings when it starts, so the state
+    partition count is set only around ``start`` and the caller's value is
+    restored at once.
+    """
+    trig = trigger or DEFAULT_TRIGGER
+    previous = spark.conf.get(_SHUFFLE_PARTITIONS)
+    if state_partitions:
+        spark.conf.set(_SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        query = writer.trigger(**trig).start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, previous)
+    if trig.get("availableNow") or trig.get("once"):
         query.awaitTermination()
 
 
 def _publish_complete(agg: DataFrame, table_path: str, checkpoint: str,
-                      trigger: dict[str, Any] | None) -> None:
+                      trigger: dict[str, Any] | None, state_partitions: int | None) -> None:
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table_path)
 
     writer = (agg.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))
-    _run(writer, trigger)
+    _run(agg.sparkSession, writer, trigger, state_partitions)
 
 
 def incremental_crime_report_ingest(spark: SparkSession, folder: str, table_path: str,
@@ -87,17 +118,18 @@ def incremental_crime_report_ingest(spark: SparkSession, folder: str, table_path
     rows = incidents_frame({source_name: crime_report_stream(spark, folder, file_glob)})
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", table_path))
-    _run(writer, trigger)
+    _run(spark, writer, trigger)
     return spark.read.parquet(table_path)
 
 
 def streaming_assault_age_groups(spark: SparkSession, folder: str, table_path: str,
                                  checkpoint: str, file_glob: str | None = None,
-                                 trigger: dict[str, Any] | None = None) -> DataFrame:
+                                 trigger: dict[str, Any] | None = None,
+                                 state_partitions: int | None = STATE_PARTITIONS) -> DataFrame:
     """Running aggravated-assault counts per victim age group."""
     stream = crime_report_stream(spark, folder, file_glob)
     agg = assault_rows(stream).groupBy("age_group").agg(F.count(F.lit(1)).alias("incidents"))
-    _publish_complete(agg, table_path, checkpoint, trigger)
+    _publish_complete(agg, table_path, checkpoint, trigger, state_partitions)
     schema = "age_group string, incidents bigint"
     return (_read_result(spark, table_path, schema)
             .orderBy(F.col("incidents").desc(), F.col("age_group")))
@@ -105,10 +137,12 @@ def streaming_assault_age_groups(spark: SparkSession, folder: str, table_path: s
 
 def streaming_closure_rates(spark: SparkSession, folder: str, table_path: str,
                             checkpoint: str, file_glob: str | None = None,
-                            trigger: dict[str, Any] | None = None) -> DataFrame:
+                            trigger: dict[str, Any] | None = None,
+                            state_partitions: int | None = STATE_PARTITIONS) -> DataFrame:
     """Running closed-case share per (report year, area name)."""
     stream = crime_report_stream(spark, folder, file_glob)
-    _publish_complete(closure_rates_by_area_year(stream), table_path, checkpoint, trigger)
+    _publish_complete(closure_rates_by_area_year(stream), table_path, checkpoint, trigger,
+                      state_partitions)
     schema = ("year int, area_name string, total_cases bigint, closed_cases bigint, "
               "closed_rate double")
     return _read_result(spark, table_path, schema)
@@ -117,7 +151,8 @@ def streaming_closure_rates(spark: SparkSession, folder: str, table_path: str,
 def streaming_weapon_counts_by_area(spark: SparkSession, folder: str, lines: DataFrame,
                                     table_path: str, checkpoint: str,
                                     file_glob: str | None = None,
-                                    trigger: dict[str, Any] | None = None) -> DataFrame:
+                                    trigger: dict[str, Any] | None = None,
+                                    state_partitions: int | None = STATE_PARTITIONS) -> DataFrame:
     """Running count of weapon-related reports per area name.
 
     The weapon code set comes from the static code list, size-checked and
@@ -128,7 +163,7 @@ def streaming_weapon_counts_by_area(spark: SparkSession, folder: str, lines: Dat
     flagged = flag_any_token(stream, tokenize("mocodes"), weapon_codes(lines), "code", "_w")
     agg = (flagged.where(F.col("_w") == 1).groupBy("area_name")
            .agg(F.count(F.lit(1)).alias("weapon_incidents")))
-    _publish_complete(agg, table_path, checkpoint, trigger)
+    _publish_complete(agg, table_path, checkpoint, trigger, state_partitions)
     schema = "area_name string, weapon_incidents bigint"
     return _read_result(spark, table_path, schema)
 
@@ -136,7 +171,8 @@ def streaming_weapon_counts_by_area(spark: SparkSession, folder: str, lines: Dat
 def streaming_daily_report_counts(spark: SparkSession, folder: str, table_path: str,
                                   checkpoint: str, file_glob: str | None = None,
                                   lateness: str = "2 days",
-                                  trigger: dict[str, Any] | None = None) -> DataFrame:
+                                  trigger: dict[str, Any] | None = None,
+                                  state_partitions: int | None = STATE_PARTITIONS) -> DataFrame:
     """Reports per report day and area, each day published once closed.
 
     Event time is the strictly parsed report date; rows whose date does not
@@ -154,7 +190,7 @@ def streaming_daily_report_counts(spark: SparkSession, folder: str, table_path:
            .select(F.to_date(F.col("w.start")).alias("day"), "area_id", "reports"))
     writer = (agg.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", table_path))
-    _run(writer, trigger)
+    _run(spark, writer, trigger, state_partitions)
     schema = "day date, area_id int, reports bigint"
     return _read_result(spark, table_path, schema)
 

@@ -58,3 +58,18 @@ def test_running_aggregates_survive_restart(spark, data_dir, tmp_path):
         rates = streaming_closure_rates(spark, inbox, t2, c2)
     assert normalized(groups.collect()) == normalized(assault_age_groups(src).collect())
     assert normalized(rates.collect()) == normalized(closure_rates_by_area_year(src).collect())
+
+
+def test_state_partitions_fixed_at_start_and_session_untouched(spark, data_dir, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    os.makedirs(inbox)
+    src, parts = split_into_files(spark, data_dir, str(tmp_path / "staging"), parts=1)
+    move_in(parts[0], inbox, "a")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    ckpt = str(tmp_path / "ckpt")
+    groups = streaming_assault_age_groups(spark, inbox, str(tmp_path / "t"), ckpt,
+                                          state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    with open(os.path.join(ckpt, "offsets", "0")) as f:
+        assert '"spark.sql.shuffle.partitions":"3"' in f.read()
+    assert normalized(groups.collect()) == normalized(assault_age_groups(src).collect())
