@@ -43,9 +43,11 @@ def mo_code_frequencies(crimes: DataFrame, lines: DataFrame) -> DataFrame:
 def approx_top_mo_codes(crimes: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` tokens found in the most incident rows, with their counts.
 
-    Counts are exact: a map-side-combined count per token is as cheap as a
-    sketch here because the token vocabulary is small, and the top-k is a
-    per-partition ``TakeOrderedAndProject``, never a global sort.
+    Counts are exact, which meets any error allowance: each task sends one
+    partial count per distinct token it saw (combined map-side, so a dominant
+    code costs one row per task), the shuffle grows with the number of
+    distinct tokens rather than rows, and the top-k is a per-partition
+    ``TakeOrderedAndProject``, never a global sort.
     """
     tokens = F.explode(F.array_distinct(tokenize("mocodes"))).alias("code")
     counts = (crimes.where(F.col("mocodes").isNotNull()).select(tokens)
