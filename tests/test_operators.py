@@ -165,6 +165,28 @@ def test_nearest_by_cells_with_clustered_sites(spark):
         assert got[k] == pytest.approx(v, rel=1e-9)
 
 
+def test_nearest_inline_unrolled_and_looped_agree(spark):
+    from incident_analytics.operators.nearest import UNROLL_LIMIT, nearest_inline
+    rnd = random.Random(7)
+    many = [(rnd.uniform(30, 40), rnd.uniform(-120, -110)) for _ in range(UNROLL_LIMIT + 1)]
+    df = spark.createDataFrame([(1, 34.0, -118.0), (2, None, None), (3, 35.5, -115.2)],
+                               "id int, lat double, lon double")
+    lat, lon = F.col("lat"), F.col("lon")
+    looped = {r["id"]: r["d"] for r in df.withColumn("d", nearest_inline(lat, lon, many)).collect()}
+    small = many[:UNROLL_LIMIT]
+    unrolled = {r["id"]: r["d"] for r in df.withColumn("d", nearest_inline(lat, lon, small)).collect()}
+    one = {r["id"]: r["d"] for r in df.withColumn("d", nearest_inline(lat, lon, many[:1])).collect()}
+    assert looped[2] is None and unrolled[2] is None and one[2] is None
+    for i in (1, 3):
+        assert unrolled[i] >= looped[i] - 1e-9
+        assert one[i] >= unrolled[i] - 1e-9
+    # The extra point is the only difference between the two lists.
+    extra = nearest_inline(lat, lon, many[UNROLL_LIMIT:])
+    direct = {r["id"]: r["d"] for r in df.withColumn("d", extra).collect()}
+    for i in (1, 3):
+        assert looped[i] == pytest.approx(min(unrolled[i], direct[i]), rel=1e-12)
+
+
 def test_nearest_by_cells_without_sites(spark):
     from incident_analytics.operators.nearest import nearest_by_cells
     df = spark.createDataFrame([(1, 34.0, -118.0)], "id int, lat double, lon double")
