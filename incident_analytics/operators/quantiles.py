@@ -61,8 +61,8 @@ def exact_median_by(df: DataFrame, keys: Sequence[str], value: str,
     keys = list(keys)
     skeys = [f"_s_{k}" for k in keys]
     # Every later step (group statistics, narrowing rounds, final ranking)
-    # reads this two-column projection, so it is computed once and kept
-    # instead of re-running the upstream plan for each step.
+    # reads this projection (keys and value), so it is computed once and
+    # kept instead of re-running the upstream plan for each step.
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     stats = vals.groupBy(*keys).agg(
