@@ -23,7 +23,12 @@ INLINE_SET_LIMIT = 20_000
 def build_session(master: str = "local[*]", app_name: str = "incident-analytics",
                   shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Build or reuse a session with adaptive execution and the UI off."""
+    """Build or reuse a session with adaptive execution and the UI off.
+
+    ``checkpoint_dir`` is only a fallback: a checkpoint folder the cluster
+    already names (``spark.checkpoint.dir``) is kept, and the given folder is
+    used only where none is set, as in tests on one machine.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -35,12 +40,12 @@ def build_session(master: str = "local[*]", app_name: str = "incident-analytics"
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "static")
     )
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if checkpoint_dir and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
@@ -48,13 +53,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, streaming state and written results.
 
     This is ``spark.checkpoint.dir``, which a cluster points at storage every
-    executor can reach.  When it is unset, the session's table warehouse
+    executor can reach, or else the folder set on the context with
+    ``setCheckpointDir``.  When neither is set, the session's table warehouse
     (``spark.sql.warehouse.dir``, the home of managed tables) is used instead;
     never a machine-local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        # A folder set on the context at run time (under it, a per-context
+        # subfolder that Spark created).
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir") + "/_incident_analytics"
     return root.rstrip("/")
