@@ -47,14 +47,19 @@ def report_year(c: ColumnOrName) -> Column:
     return F.year(parse_report_timestamp(c))
 
 
+# The third '/'-separated field of the first word (leading white space
+# skipped), when it is all digits: the field must end at a '/', white space
+# or the end of the text.
+LOOSE_YEAR_REGEX = r"^\s*[^\s/]*/[^\s/]*/([0-9]+)(?:[/\s]|$)"
+
+
 def loose_year(c: ColumnOrName) -> Column:
     """Year read leniently, as a row-at-a-time parser would.
 
     Trim the text, take what precedes the first white space, split it on
     ``/`` and read the third field as a whole number: ``6/14/2012 12:00:00 AM``
-    gives 2012.  Anything without such a field gives NULL.
+    gives 2012.  Anything without such a field gives NULL.  One anchored
+    regular expression does all of it in a single pass over the text.
     """
-    text = F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
-    first_word = F.regexp_extract(text, r"^(\S*)", 1)
-    third = F.get(F.split(first_word, "/"), 2)
-    return F.when(third.rlike(r"^[0-9]+$"), third.try_cast("int"))
+    third = F.regexp_extract(as_col(c), LOOSE_YEAR_REGEX, 1)
+    return F.when(third != "", third.try_cast("int"))

@@ -42,6 +42,14 @@ def test_report_year_and_loose_year(spark):
     assert values_of(df, loose_year("v")) == [2012, 2012, None, None, 2015, None, None]
 
 
+def test_loose_year_fields(spark):
+    # Dates made up for the test: only the third '/' field of the first word counts.
+    texts = ["//2012", "a/b/2012x", "1/2/3/4", "1/2", "x/y/7/", "1/2/ 2012", "1 /2/2012",
+             "\t1/2/3", "01/08/2020\t12:00:00 AM", "1/2/99999999999", "1/2/0012", "", "   "]
+    want = [2012, None, 3, None, 7, None, None, 3, 2020, None, 12, None, None]
+    assert values_of(one_col(spark, texts), loose_year("v")) == want
+
+
 def test_tokenize(spark):
     df = one_col(spark, ["0344  1822 ", "0100 0100", "", "   ", None, "\t0400\t0500"])
     assert values_of(df, tokenize("v")) == [["0344", "1822"], ["0100", "0100"], [], [], None,
