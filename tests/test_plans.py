@@ -114,6 +114,9 @@ def test_plan_top_closure_limits_per_group(spark, data_dir):
     ("counts", "area_incident_counts"), ("closure", "closure_rates_by_area_year"),
     ("mo_codes", "mo_code_frequencies"), ("incidents", "duplicate_report_numbers"),
     ("incidents", "latest_report_versions"), ("weapons", "weapon_share_by_area"),
+    ("profiles", "area_crime_mix"), ("profiles", "repeat_incident_locations"),
+    ("counts", "report_delay_by_crime_type"), ("closure", "closure_rate_change_by_area"),
+    ("weapons", "weapon_incidents_by_month"),
 ])
 def test_plan_combines_map_side(spark, data_dir, module, name):
     import importlib
@@ -122,3 +125,11 @@ def test_plan_combines_map_side(spark, data_dir, module, name):
     plan = plan_of(df)
     assert "partial_" in plan
     assert "Python" not in plan
+
+
+def test_plan_top_k_reports_never_sort_globally(spark, data_dir):
+    from incident_analytics.plans import profiles
+    root = os.path.join(data_dir, "sf0.001")
+    assert "WindowGroupLimit" in plan_of(profiles.run_area_crime_mix(spark, root))
+    locations = plan_of(profiles.run_repeat_incident_locations(spark, root))
+    assert "TakeOrderedAndProject" in locations
