@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -168,6 +168,20 @@ def streaming_weapon_counts_by_area(spark: SparkSession, folder: str, lines: Dat
     return _read_result(spark, table_path, schema)
 
 
+def _event_time(wall_clock: Column) -> Column:
+    """A wall-clock ``timestamp_ntz`` as the instant with that reading in UTC.
+
+    Watermarks need a time-zone-aware timestamp, but a plain cast would read
+    the wall clock in the session's time zone and shift days across midnight.
+    Built from the calendar day and the time of day instead, the instant (and
+    so every daily window and its date) is the same in any session.
+    """
+    seconds = (F.unix_date(F.to_date(wall_clock)).cast("long") * 86400
+               + F.hour(wall_clock) * 3600 + F.minute(wall_clock) * 60
+               + F.second(wall_clock))
+    return F.timestamp_seconds(seconds)
+
+
 def streaming_daily_report_counts(spark: SparkSession, folder: str, table_path: str,
                                   checkpoint: str, file_glob: str | None = None,
                                   lateness: str = "2 days",
@@ -181,13 +195,14 @@ def streaming_daily_report_counts(spark: SparkSession, folder: str, table_path:
     rows for a closed day are dropped.
     """
     stream = crime_report_stream(spark, folder, file_glob)
-    events = (stream.select(parse_report_timestamp("date_rptd").cast("timestamp").alias("ts"),
+    events = (stream.select(_event_time(parse_report_timestamp("date_rptd")).alias("ts"),
                             F.col("area").alias("area_id"))
               .where(F.col("ts").isNotNull())
               .withWatermark("ts", lateness))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
     agg = (events.groupBy(F.window("ts", "1 day").alias("w"), "area_id")
            .agg(F.count(F.lit(1)).alias("reports"))
-           .select(F.to_date(F.col("w.start")).alias("day"), "area_id", "reports"))
+           .select(day.alias("day"), "area_id", "reports"))
     writer = (agg.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", table_path))
     _run(spark, writer, trigger, state_partitions)

@@ -150,3 +150,30 @@ def test_daily_counts_close_days_and_drop_late_rows(spark, tmp_path):
     got = sorted((r["day"], r["area_id"], r["reports"]) for r in out.collect())
     assert got == [(dt.date(2024, 1, 1), 1, 2), (dt.date(2024, 1, 2), 2, 1),
                    (dt.date(2024, 1, 10), 1, 1)]
+
+
+def test_daily_counts_do_not_depend_on_the_session_time_zone(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+    from incident_analytics.functions import parse_report_date
+    from incident_analytics.sources.tables import read_source
+    root = root_of(data_dir, "sf0.001")
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    results = []
+    try:
+        for i, zone in enumerate(["UTC", "America/Los_Angeles"]):
+            spark.conf.set(key, zone)
+            out = streaming_daily_report_counts(spark, root, str(tmp_path / f"t{i}"),
+                                                str(tmp_path / f"c{i}"),
+                                                "crimes_2020_2025.parquet")
+            results.append(sorted(tuple(r) for r in out.collect()))
+    finally:
+        spark.conf.set(key, before)
+    assert results[0] == results[1] and results[0]
+    src = read_source(spark, root, "crimes_2020_2025")
+    batch = {(r["day"], r["area_id"]): r["n"] for r in
+             src.select(parse_report_date("date_rptd").alias("day"), F.col("area").alias("area_id"))
+             .where(F.col("day").isNotNull()).groupBy("day", "area_id").count()
+             .withColumnRenamed("count", "n").collect()}
+    for day, area, reports in results[0]:
+        assert batch[(day, area)] == reports
