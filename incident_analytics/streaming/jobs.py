@@ -44,8 +44,15 @@ from incident_analytics.sources.tables import code_lines
 DEFAULT_TRIGGER: dict[str, Any] = {"availableNow": True}
 
 
+# Most new files one micro-batch takes.  A backlog (a first run over years
+# of files, or a restart after a long stop) is then split into bounded
+# batches, also under ``availableNow``, so a failed batch never has to redo
+# the whole backlog.  ``None`` takes everything in one batch.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def crime_report_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Crime report Parquet files arriving in ``folder``, as a stream."""
     reader = spark.readStream.schema(CRIME_SCHEMA).format("parquet")
     if file_glob:

@@ -73,3 +73,19 @@ def test_state_partitions_fixed_at_start_and_session_untouched(spark, data_dir,
     with open(os.path.join(ckpt, "offsets", "0")) as f:
         assert '"spark.sql.shuffle.partitions":"3"' in f.read()
     assert normalized(groups.collect()) == normalized(assault_age_groups(src).collect())
+
+
+def test_backlog_is_split_into_bounded_batches(spark, data_dir, tmp_path):
+    from incident_analytics.streaming.jobs import crime_report_stream
+    inbox = str(tmp_path / "inbox")
+    os.makedirs(inbox)
+    src, parts = split_into_files(spark, data_dir, str(tmp_path / "staging"))
+    for i, part in enumerate(parts):
+        move_in(part, inbox, f"f{i}")
+    stream = crime_report_stream(spark, inbox, max_files_per_trigger=1)
+    query = (stream.writeStream.format("noop")
+             .option("checkpointLocation", str(tmp_path / "ckpt"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    sizes = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"] > 0]
+    assert len(sizes) == len(parts) and sum(sizes) == src.count()
