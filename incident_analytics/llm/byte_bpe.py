@@ -13,9 +13,13 @@ import json
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from incident_analytics.llm.tables import read_table
 from incident_analytics.llm.word_ids import CACHED_WORDS, WordIds
@@ -76,8 +80,6 @@ def load_tokenizer(definition: str):
     """The tokenizer of a definition, working in the calling thread alone, as
     each task has one core."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
     return Tokenizer.from_str(definition)
 
 
@@ -88,11 +90,6 @@ def text_encoder(definition: str) -> Callable[[pa.Array], Iterator]:
     of white space, whose split depends on what follows, the pieces of the
     whole text are taken instead.
     """
-    import numpy as np
-    import pyarrow as pa
-    import pyarrow.compute as pc
-    import regex
-
     model = load_tokenizer(definition).model
     shown = str.maketrans(dict(enumerate(byte_characters())))
     pieces = regex.compile(SPLIT_PATTERN).findall
@@ -128,8 +125,6 @@ def text_encoder(definition: str) -> Callable[[pa.Array], Iterator]:
 
 def id_decoder(definition: str) -> Callable[[bytes], bytes]:
     """A function from packed ids to the bytes they stand for."""
-    import numpy as np
-
     byte_of = {char: b for b, char in enumerate(byte_characters())}
     vocab = json.loads(definition)["model"]["vocab"]
     token = {rank: bytes(byte_of[c] for c in shown) for shown, rank in vocab.items()}
@@ -153,32 +148,26 @@ def encode_texts(docs: DataFrame, definition: str, text_col: str = "text",
                  keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` columns and ``token_ids`` (binary, little-endian unsigned
     32-bit) of every row's whole text.  Null and empty texts have no ids."""
-
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import pyarrow
-
         encode = text_encoder(shared.value)
         for texts in batches:
-            yield pyarrow.array([found.tobytes() for found in encode(texts)], pyarrow.binary())
+            yield pa.array([found.tobytes() for found in encode(texts)], pa.binary())
 
     return docs.select(*keep, ids(F.col(text_col)).alias("token_ids"))
 
 
 def decode_ids(encoded: DataFrame, definition: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` columns and ``decoded``, the bytes that ``token_ids`` stand for."""
-
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import pyarrow
-
         decode = id_decoder(shared.value)
         for ids in batches:
-            yield pyarrow.array([decode(packed.as_py()) for packed in ids], pyarrow.binary())
+            yield pa.array([decode(packed.as_py()) for packed in ids], pa.binary())
 
     return encoded.select(*keep, decoded("token_ids").alias("decoded"))
 

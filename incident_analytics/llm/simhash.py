@@ -17,9 +17,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from incident_analytics.llm.components import connected_components
 from incident_analytics.llm.tables import ensure_checkpoints, read_table
@@ -44,9 +46,6 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     shingles.  A text with fewer words than a shingle is one shingle; without
     words the fingerprint is zero.
     """
-    import numpy as np
-    from xxhash import xxh64_intdigest
-
     words = text.lower().split()
     if not words:
         return 0
@@ -71,10 +70,8 @@ def fingerprint_column(text, shingle_words: int = SHINGLE_WORDS):
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        import pyarrow
-
-        return pyarrow.array([simhash((t.as_py() or "").encode(), shingle_words) for t in texts],
-                             pyarrow.int64())
+        return pa.array([simhash((t.as_py() or "").encode(), shingle_words) for t in texts],
+                             pa.int64())
 
     return fingerprints(text)
 
@@ -93,8 +90,6 @@ def linked_in_buckets(prints, sizes, max_distance: int = MAX_DISTANCE):
     """Pairs (fingerprint, fingerprint) that connect what lies within
     ``max_distance`` bits in each bucket; one less than the members of a
     connected set.  ``prints`` holds the buckets one after the other."""
-    import numpy as np
-
     prints = prints.astype(np.uint64)
     references = np.random.default_rng(7).integers(0, 2**64, PIVOTS, np.uint64)
     table = np.bitwise_count(prints[:, None] ^ references[None, :]).astype(np.int8)
@@ -139,14 +134,11 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
         F.collect_list("fingerprint").alias("prints")).select("prints")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import numpy as np
-        import pyarrow
-
         for batch in batches:
             lists = batch.column(0)
             a, b = linked_in_buckets(lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy()),
                                      max_distance)
-            yield pyarrow.RecordBatch.from_arrays([pyarrow.array(a), pyarrow.array(b)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return buckets.mapInArrow(link, "a long, b long")
 

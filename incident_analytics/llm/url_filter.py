@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
+import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from incident_analytics.llm.tables import read_table
 
 class HostRule(NamedTuple):
     """A host with all its subdomains, and what the path must start with."""
-
     host: str
     path: str
     verdict: str
@@ -73,8 +73,6 @@ def matching_rule(host: Column, path: Column, rules: Iterable[HostRule]) -> tupl
 
 
 def _automaton(terms: Mapping[str, float]):
-    import ahocorasick
-
     found = ahocorasick.Automaton()
     for term in terms:
         found.add_word(term, term)

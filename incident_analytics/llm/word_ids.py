@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
+import numpy as np
+
 #: Distinct words whose ids a task keeps at hand; beyond it, it starts afresh.
 CACHED_WORDS = 700_000
 #: Words gathered at a time, but for longer texts, which stay whole.
@@ -18,7 +20,6 @@ WORDS_AT_ONCE = 500_000
 
 class WordIds:
     """``encode(word)`` gives a word's ids as little-endian 32-bit integers."""
-
     def __init__(self, encode: Callable[[str], bytes]):
         self._encode = encode
         self._known: dict[str, bytes] = {}
@@ -35,8 +36,6 @@ class WordIds:
     def of_texts(self, texts) -> Iterator:
         """The ids of each text in turn, as numpy arrays; ``texts`` is an
         Arrow list array of words without nulls."""
-        import numpy as np
-
         ends = texts.offsets.to_numpy()
         start = 0
         while start < len(texts):
