@@ -199,6 +199,16 @@ def clean_text(text, benchmark: DataFrame, window: int = WINDOW_WORDS):
     return cleaned(text)
 
 
+def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """All rows of ``docs`` with ``clean_text`` in place of ``text``; ``n_chars``,
+    if there is one, follows the text."""
+    cleaned = docs.withColumn("text", clean_text(F.col("text"), benchmark, window))
+    if "n_chars" in docs.columns:
+        kind = dict(docs.dtypes)["n_chars"]
+        cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(kind))
+    return cleaned
+
+
 def run_benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     """Every document searched for passages of the benchmark."""
     return benchmark_matches(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

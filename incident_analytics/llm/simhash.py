@@ -169,6 +169,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                  max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The document with the least id of each near-duplicate group, columns
+    unchanged.  Of several rows with the same id one stays."""
+    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
+        F.col("doc_id").alias("_first")).distinct()
+    return docs.join(first, docs["doc_id"].eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["doc_id"])
+
+
 def run_near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's near-duplicate group."""
     return near_duplicate_groups(read_table(spark, root, "documents"))
