@@ -30,7 +30,7 @@ from incident_analytics.llm.tables import read_table
 #: Pages used for training at most, chosen by a hash of their ids.
 TRAINING_PAGES = 300
 #: Longer pages aren't trained on.
-TRAINING_CHARACTERS = 30_000
+TRAINING_CHARACTERS = 12_000
 
 INLINE_TAGS = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark
 q s samp small span strike strong sub sup time tt u var wbr""".split())
@@ -54,7 +54,6 @@ MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|i
                     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME_WORD = re.compile("[a-z]+")
-SPACE = re.compile(r"\s+")
 
 
 class Block(NamedTuple):
@@ -76,7 +75,7 @@ def leaf_blocks(page: str) -> list[Block]:
 
     def end_block() -> None:
         nonlocal linked
-        text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
+        text = " ".join(html.unescape("".join(parts)).split())
         if text:
             around = tuple(dict.fromkeys(name for tag, names in stack for name in (f"<{tag}>", *names)))
             blocks.append(Block(text, around, min(1.0, linked / len(text))))
@@ -180,7 +179,7 @@ def _log_sum(a, b):
     return np.logaddexp(a, b)
 
 
-def train_blocks(pages: list[tuple[list[Block], list[int]]], steps: int = 120, rate: float = 0.15,
+def train_blocks(pages: list[tuple[list[Block], list[int]]], steps: int = 80, rate: float = 0.2,
                  penalty: float = 1e-4) -> BlockModel:
     """Fit the field by its likelihood: forward and backward sums over all
     pages at once give the expected labels, Adam takes the steps."""
