@@ -8,6 +8,7 @@ session's ``spark.checkpoint.dir``, which a cluster points at shared storage.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -73,3 +74,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, kind: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def output_location(spark: SparkSession, kind: str, root: str) -> str:
+    """The folder for what a job makes of one data root; a rerun gets the same
+    folder, so it replaces the earlier output."""
+    return f"{checkpoint_root(spark)}/{kind}/{hashlib.sha256(root.encode()).hexdigest()[:16]}"

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from incident_analytics.functions._col import ColumnOrName, as_col
 
 REPORT_DATE_FORMAT = "MM/dd/yyyy hh:mm:ss a"
-# The whole text, anchored: MM/dd/yyyy hh:mm:ss AM|PM.
-REPORT_DATE_REGEX = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)$"
+# The whole text, anchored: MM/dd/yyyy hh:mm:ss AM|PM.  Unlike ``$``, ``\z``
+# doesn't allow a line break at the end.
+REPORT_DATE_REGEX = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-5][0-9]:[0-5][0-9] (AM|PM)\z"
 
 
 def parse_report_timestamp(c: ColumnOrName) -> Column:

@@ -8,8 +8,8 @@ from incident_analytics.operators.aggregates import (
     count_by, mean_and_count_by, rate_by, row_counts,
 )
 from incident_analytics.operators.filters import (
-    distinct_values, filter_contains, filter_keywords, filter_not_null, filter_range,
-    filter_valid_coords, key_set, rename_columns, top_k,
+    distinct_values, filter_contains, filter_keywords, filter_range,
+    filter_valid_coords, top_k,
 )
 from incident_analytics.operators.joins import (
     flag_any_token, has_at_most, join_dimension, join_on_key, semi_join_tokens,
@@ -22,8 +22,8 @@ from incident_analytics.operators.windows import (
 
 __all__ = [
     "approx_quantiles_by", "count_by", "distinct_values", "exact_median_by",
-    "filter_contains", "filter_keywords", "filter_not_null", "filter_range",
-    "filter_valid_coords", "flag_any_token", "key_set", "rename_columns", "top_k",
+    "filter_contains", "filter_keywords", "filter_range",
+    "filter_valid_coords", "flag_any_token", "top_k",
     "has_at_most", "join_dimension", "join_on_key", "mean_and_count_by",
     "previous_step_value", "rank_within", "rate_by", "row_counts",
     "semi_join_tokens", "top_k_per_group", "union_all",

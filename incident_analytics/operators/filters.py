@@ -1,4 +1,4 @@
-"""Row filters and column renames written so Spark can push them down.
+"""Row filters written so Spark can push them down.
 
 Plain comparisons, ``IS NOT NULL`` and literal substring tests reach the
 Parquet reader as pushed filters; wrapping them in ``coalesce`` or a UDF
@@ -7,25 +7,15 @@ would stop that, so these return predicates in their plain form.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incident_analytics.config import INLINE_SET_LIMIT
 from incident_analytics.functions.geo import MAX_VALID_LON, MIN_VALID_LAT, point_filter
 from incident_analytics.functions.text import contains_any
 
 
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns, matching names after trimming surrounding blanks (so
-    ``AREA `` with its trailing space is found as ``AREA``); names that are
-    not present are ignored."""
-    by_trimmed = {c.strip(): c for c in df.columns}
-    actual = {by_trimmed[k.strip()]: v for k, v in mapping.items() if k.strip() in by_trimmed}
-    return df.withColumnsRenamed(actual)
-
-
 def filter_contains(df: DataFrame, col: str, phrase: str) -> DataFrame:
     """Rows whose text contains ``phrase``: literal, case-sensitive; NULL dropped."""
     return df.where(F.col(col).contains(phrase))
@@ -36,14 +26,6 @@ def filter_keywords(df: DataFrame, col: str, keywords: Sequence[str]) -> DataFra
     return df.where(contains_any(col, keywords))
 
 
-def filter_not_null(df: DataFrame, *cols: str) -> DataFrame:
-    """Rows with a value in every given column."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
 def filter_range(df: DataFrame, col: str, lo=None, hi=None) -> DataFrame:
     """Rows with ``lo <= col <= hi`` (either bound optional); NULL dropped."""
     cond = F.col(col).isNotNull()
@@ -69,19 +51,6 @@ def distinct_values(df: DataFrame, *cols: str) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def key_set(df: DataFrame, col: str, max_values: int = INLINE_SET_LIMIT) -> list:
-    """The distinct non-NULL values of a small lookup column, sorted.
-
-    Raises when there are more than ``max_values``: a set that large belongs
-    in a join, not in the driver.
-    """
-    fetched = (df.select(F.col(col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-               .limit(max_values + 1).collect())
-    if len(fetched) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values; join instead")
-    return sorted(r["_k"] for r in fetched)
-
-
 def top_k(df: DataFrame, order_by, k: int) -> DataFrame:
     """The first ``k`` rows of a sort; Spark keeps only ``k`` rows per task."""
     return df.orderBy(*order_by).limit(int(k))

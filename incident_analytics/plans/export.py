@@ -6,16 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incident_analytics.config import fresh_location
+from incident_analytics.config import output_location
 from incident_analytics.plans.assaults import assault_age_groups
 from incident_analytics.plans.closure import top_closure_areas
 from incident_analytics.plans.income import income_per_person
-from incident_analytics.plans.ingest import rows_written
+from incident_analytics.plans.ingest import ingest_all, rows_written, source_tables
 from incident_analytics.sources.files import read_parquet, write_tables
 from incident_analytics.plans.weapons import weapon_station_distance
 from incident_analytics.schemas import CENSUS, INCOME, MO_CODES, STATIONS
 from incident_analytics.sources.tables import (
-    census_table, code_lines, crime_reports, income_table, stations_table,
+    census_table, code_lines, crime_reports, income_table, ingested_tables, stations_table,
 )
 
 
@@ -53,6 +53,10 @@ def export_analysis_results(spark: SparkSession, tables: Mapping[str, DataFrame]
                         "analysis")
 
 
-def run_analysis_results_export(spark: SparkSession, root: str) -> DataFrame:
-    return export_analysis_results(spark, source_analysis_tables(spark, root),
-                                   fresh_location(spark, "results"))
+def run_analysis_results_export(spark: SparkSession, root: str,
+                                out_root: str | None = None) -> DataFrame:
+    """Ingest the sources of ``root``, run the analyses on the ingested tables
+    and write the results; both replace what an earlier run left."""
+    out = (out_root or output_location(spark, "results", root)).rstrip("/")
+    ingest_all(spark, source_tables(spark, root), f"{out}/tables")
+    return export_analysis_results(spark, ingested_tables(spark, f"{out}/tables"), f"{out}/results")

@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incident_analytics.config import fresh_location
+from incident_analytics.config import output_location
 from incident_analytics.functions import split_code_line
 from incident_analytics.operators import union_all
 from incident_analytics.schemas import (
@@ -163,31 +163,37 @@ def ingest_files(spark: SparkSession, paths: Mapping[str, str], out_root: str) -
     return ingest_all(spark, source_files(spark, paths), out_root)
 
 
-def _out(spark: SparkSession, name: str) -> str:
-    return f"{fresh_location(spark, 'ingest')}/{name}"
+def _out(spark: SparkSession, root: str, out_root: str | None) -> str:
+    return (out_root or output_location(spark, "ingest", root)).rstrip("/")
 
 
-def run_ingest_crime_reports(spark: SparkSession, root: str) -> DataFrame:
+def run_ingest_crime_reports(spark: SparkSession, root: str,
+                             out_root: str | None = None) -> DataFrame:
     reports = {n: read_source(spark, root, n) for n in (CRIMES_OLD, CRIMES_NEW)}
-    return ingest_crime_reports(reports, _out(spark, "incidents"))
+    return ingest_crime_reports(reports, f"{_out(spark, root, out_root)}/incidents")
 
 
-def run_ingest_police_stations(spark: SparkSession, root: str) -> DataFrame:
+def run_ingest_police_stations(spark: SparkSession, root: str,
+                               out_root: str | None = None) -> DataFrame:
     return ingest_police_stations(read_source(spark, root, STATIONS),
-                                  _out(spark, "police_stations"))
+                                  f"{_out(spark, root, out_root)}/police_stations")
 
 
-def run_ingest_mo_codes(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_mo_codes(read_source(spark, root, MO_CODES), _out(spark, "mo_codes"))
+def run_ingest_mo_codes(spark: SparkSession, root: str,
+                        out_root: str | None = None) -> DataFrame:
+    return ingest_mo_codes(read_source(spark, root, MO_CODES), f"{_out(spark, root, out_root)}/mo_codes")
 
 
-def run_ingest_census_zip(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_census_zip(read_source(spark, root, CENSUS), _out(spark, "census"))
+def run_ingest_census_zip(spark: SparkSession, root: str,
+                          out_root: str | None = None) -> DataFrame:
+    return ingest_census_zip(read_source(spark, root, CENSUS), f"{_out(spark, root, out_root)}/census")
 
 
-def run_ingest_income_2015(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_income_2015(read_source(spark, root, INCOME), _out(spark, "income"))
+def run_ingest_income_2015(spark: SparkSession, root: str,
+                           out_root: str | None = None) -> DataFrame:
+    return ingest_income_2015(read_source(spark, root, INCOME), f"{_out(spark, root, out_root)}/income")
 
 
-def run_ingest_all_datasets(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_all(spark, source_tables(spark, root), fresh_location(spark, "ingest"))
+def run_ingest_all_datasets(spark: SparkSession, root: str,
+                            out_root: str | None = None) -> DataFrame:
+    return ingest_all(spark, source_tables(spark, root), _out(spark, root, out_root))

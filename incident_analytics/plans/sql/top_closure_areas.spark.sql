@@ -10,7 +10,7 @@ WITH reports AS (
 parsed AS (
   SELECT
     year(CASE
-      WHEN date_rptd RLIKE '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)$'
+      WHEN date_rptd RLIKE '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-5][0-9]:[0-5][0-9] (AM|PM)\\z'
        AND TRY_CAST(substring(date_rptd, 12, 2) AS INT) BETWEEN 1 AND 12
       THEN try_make_timestamp_ntz(
         TRY_CAST(substring(date_rptd, 7, 4) AS INT),

@@ -28,7 +28,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     With a ``schema``, every field is first read as text and then matched to
     the schema *by header name* (trimmed, original export headers mapped to
     the declared names) and converted with ``try_cast``, so a reordered file
-    or one stray bad value never shifts or fails a column.  Codes declared as
+    or one stray bad value never shifts or fails a column.  A column missing
+    from the header raises an error that names it.  Codes declared as
     strings keep their leading zeros.  Quotes inside fields are doubled
     (``"a ""b"", c"``), hence ``escape='"'`` by default.  Without a schema the
     types are inferred, which costs an extra pass over the data.
@@ -40,15 +41,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         return spark.read.options(**opts).csv(path)
     raw = spark.read.options(**opts).option("inferSchema", "false").csv(path)
     renamed = raw.toDF(*[_canonical_header(c) for c in raw.columns])
+    missing = [f.name for f in schema.fields if f.name not in renamed.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}; it has {', '.join(raw.columns)}")
     cols = []
     for field in schema.fields:
-        if field.name in renamed.columns:
-            c = F.col(field.name)
-            if not isinstance(field.dataType, T.StringType):
-                c = F.trim(c).try_cast(field.dataType)
-            cols.append(c.alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        c = F.col(field.name)
+        if not isinstance(field.dataType, T.StringType):
+            c = F.trim(c).try_cast(field.dataType)
+        cols.append(c.alias(field.name))
     return renamed.select(*cols)
 
 

@@ -5,9 +5,9 @@ Sinks and guarantees:
 * ingest appends through Spark's file sink, whose commit log makes each
   micro-batch appear exactly once in the table, also after a restart;
 * running aggregates keep their state in the checkpoint's state store and
-  publish the complete, current result after every micro-batch by
-  overwriting the result table, so replaying a batch after a failure
-  rewrites the same content;
+  publish the complete, current result after every micro-batch in a folder
+  of its own, so a reader always finds a whole result and replaying a batch
+  after a failure rewrites the same content;
 * daily counts are windowed by report date with a watermark: a day is
   published once the watermark passes its end, and rows arriving later
   than the allowed lateness are dropped.
@@ -44,16 +44,13 @@ from incident_analytics.sources.tables import code_lines
 DEFAULT_TRIGGER: dict[str, Any] = {"availableNow": True}
 
 
-# Most new files one micro-batch takes.  A backlog (a first run over years
-# of files, or a restart after a long stop) is then split into bounded
-# batches, also under ``availableNow``, so a failed batch never has to redo
-# the whole backlog.  ``None`` takes everything in one batch.
-MAX_FILES_PER_TRIGGER = 1000
-
-
 def crime_report_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Crime report Parquet files arriving in ``folder``, as a stream."""
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Crime report Parquet files arriving in ``folder``, as a stream.
+
+    ``max_files_per_trigger`` splits a backlog into smaller batches.  Don't set
+    it for jobs with a watermark: rows of a later batch could count as late.
+    """
     reader = spark.readStream.schema(CRIME_SCHEMA).format("parquet")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -63,13 +60,28 @@ def crime_report_stream(spark: SparkSession, folder: str, file_glob: str | None
 
 
 def _read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A published table, or no rows while nothing has been published."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        # Nothing has been published yet: an empty result of the right shape.
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
+def _publish(result: DataFrame, batch_id: int, table_path: str) -> None:
+    """Write a batch's result into a folder of its own.  As one file, it is
+    there either whole or not at all, and a repeated batch replaces it."""
+    result.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+
+
+def _newest_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What the latest batch published."""
+    batches = _read_result(spark, path, f"{schema}, batch bigint")
+    newest = batches.agg(F.max("batch")).first()[0]
+    return batches.where(F.col("batch") == F.lit(newest)).drop("batch")
+
+
 # State partitions of the running aggregates.  Their keys are few (age
 # groups, years and area names, open days per area), so a handful of
 # partitions holds all state, however much data streams through: volume is
@@ -106,7 +118,7 @@ def _run(spark: SparkSession, writer, trigger: dict[str, Any] | None,
 def _publish_complete(agg: DataFrame, table_path: str, checkpoint: str,
                       trigger: dict[str, Any] | None, state_partitions: int | None) -> None:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        _publish(batch, batch_id, table_path)
 
     writer = (agg.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))
@@ -138,7 +150,7 @@ def streaming_assault_age_groups(spark: SparkSession, folder: str, table_path: s
     agg = assault_rows(stream).groupBy("age_group").agg(F.count(F.lit(1)).alias("incidents"))
     _publish_complete(agg, table_path, checkpoint, trigger, state_partitions)
     schema = "age_group string, incidents bigint"
-    return (_read_result(spark, table_path, schema)
+    return (_newest_result(spark, table_path, schema)
             .orderBy(F.col("incidents").desc(), F.col("age_group")))
 
 
@@ -152,27 +164,32 @@ def streaming_closure_rates(spark: SparkSession, folder: str, table_path: str,
                       state_partitions)
     schema = ("year int, area_name string, total_cases bigint, closed_cases bigint, "
               "closed_rate double")
-    return _read_result(spark, table_path, schema)
+    return _newest_result(spark, table_path, schema)
 
 
 def streaming_weapon_counts_by_area(spark: SparkSession, folder: str, lines: DataFrame,
                                     table_path: str, checkpoint: str,
                                     file_glob: str | None = None,
-                                    trigger: dict[str, Any] | None = None,
-                                    state_partitions: int | None = STATE_PARTITIONS) -> DataFrame:
+                                    trigger: dict[str, Any] | None = None) -> DataFrame:
     """Running count of weapon-related reports per area name.
 
-    The weapon code set comes from the static code list, size-checked and
-    inlined into the stream's filter, so each micro-batch is a plain scan
-    plus a stateful count.
+    Each micro-batch is matched with the static code list like any table, so
+    the list may be of any size.  Its counts are published under the number
+    of the batch and added up on reading.
     """
-    stream = crime_report_stream(spark, folder, file_glob)
-    flagged = flag_any_token(stream, tokenize("mocodes"), weapon_codes(lines), "code", "_w")
-    agg = (flagged.where(F.col("_w") == 1).groupBy("area_name")
-           .agg(F.count(F.lit(1)).alias("weapon_incidents")))
-    _publish_complete(agg, table_path, checkpoint, trigger, state_partitions)
-    schema = "area_name string, weapon_incidents bigint"
-    return _read_result(spark, table_path, schema)
+    codes = weapon_codes(lines)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        flagged = flag_any_token(batch, tokenize("mocodes"), codes, "code", "_w")
+        counts = flagged.where(F.col("_w") == 1).groupBy("area_name").agg(
+            F.count(F.lit(1)).alias("weapon_incidents"))
+        _publish(counts, batch_id, table_path)
+
+    writer = (crime_report_stream(spark, folder, file_glob).writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(count))
+    _run(spark, writer, trigger)
+    counted = _read_result(spark, table_path, "area_name string, weapon_incidents bigint")
+    return counted.groupBy("area_name").agg(F.sum("weapon_incidents").alias("weapon_incidents"))
 
 
 def _event_time(wall_clock: Column) -> Column:
@@ -217,41 +234,45 @@ def streaming_daily_report_counts(spark: SparkSession, folder: str, table_path:
     return _read_result(spark, table_path, schema)
 
 
-def _locations(spark: SparkSession, kind: str) -> tuple[str, str]:
-    base = fresh_location(spark, kind)
+def _locations(spark: SparkSession, kind: str, state: str | None) -> tuple[str, str]:
+    """(table, checkpoint) in the folder ``state``, from which a later run
+    resumes, or in a new one."""
+    base = (state or fresh_location(spark, kind)).rstrip("/")
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def _newer_file(root: str) -> tuple[str, str]:
-    return root.rstrip("/"), f"{CRIMES_NEW}.parquet"
+def _newer_reports(root: str) -> str:
+    """The newer report table as a pattern that matches it alone, be it one
+    file or a folder of part files."""
+    return f"{root.rstrip('/')}/{{{CRIMES_NEW}.parquet}}"
 
 
-def run_incremental_crime_report_ingest(spark: SparkSession, root: str) -> DataFrame:
-    folder, glob = _newer_file(root)
-    table, ckpt = _locations(spark, "streaming-ingest")
-    return incremental_crime_report_ingest(spark, folder, table, ckpt, glob)
+def run_incremental_crime_report_ingest(spark: SparkSession, root: str,
+                                        state: str | None = None) -> DataFrame:
+    return incremental_crime_report_ingest(
+        spark, _newer_reports(root), *_locations(spark, "streaming-ingest", state))
 
 
-def run_streaming_assault_age_groups(spark: SparkSession, root: str) -> DataFrame:
-    folder, glob = _newer_file(root)
-    table, ckpt = _locations(spark, "streaming-assaults")
-    return streaming_assault_age_groups(spark, folder, table, ckpt, glob)
+def run_streaming_assault_age_groups(spark: SparkSession, root: str,
+                                     state: str | None = None) -> DataFrame:
+    return streaming_assault_age_groups(
+        spark, _newer_reports(root), *_locations(spark, "streaming-assaults", state))
 
 
-def run_streaming_closure_rates(spark: SparkSession, root: str) -> DataFrame:
-    folder, glob = _newer_file(root)
-    table, ckpt = _locations(spark, "streaming-closure")
-    return streaming_closure_rates(spark, folder, table, ckpt, glob)
+def run_streaming_closure_rates(spark: SparkSession, root: str,
+                                state: str | None = None) -> DataFrame:
+    return streaming_closure_rates(
+        spark, _newer_reports(root), *_locations(spark, "streaming-closure", state))
 
 
-def run_streaming_weapon_counts_by_area(spark: SparkSession, root: str) -> DataFrame:
-    folder, glob = _newer_file(root)
-    table, ckpt = _locations(spark, "streaming-weapons")
-    return streaming_weapon_counts_by_area(spark, folder, code_lines(spark, root), table, ckpt,
-                                           glob)
+def run_streaming_weapon_counts_by_area(spark: SparkSession, root: str,
+                                        state: str | None = None) -> DataFrame:
+    return streaming_weapon_counts_by_area(
+        spark, _newer_reports(root), code_lines(spark, root),
+        *_locations(spark, "streaming-weapons", state))
 
 
-def run_streaming_daily_report_counts(spark: SparkSession, root: str) -> DataFrame:
-    folder, glob = _newer_file(root)
-    table, ckpt = _locations(spark, "streaming-daily")
-    return streaming_daily_report_counts(spark, folder, table, ckpt, glob)
+def run_streaming_daily_report_counts(spark: SparkSession, root: str,
+                                      state: str | None = None) -> DataFrame:
+    return streaming_daily_report_counts(
+        spark, _newer_reports(root), *_locations(spark, "streaming-daily", state))

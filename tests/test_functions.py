@@ -127,3 +127,19 @@ def test_expressions_stay_in_the_jvm(spark):
         parse_report_timestamp("v"), tokenize("v"), parse_currency("v"), age_group(F.lit(3)))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_dates_outside_the_pattern_are_null(spark):
+    from incident_analytics.functions import parse_report_timestamp
+    from incident_analytics.plans.closure import top_closure_areas_sql
+    from incident_analytics.schemas import CRIME_SCHEMA
+    texts = ["03/06/2014 12:30:59 AM", "03/06/2014 12:30:60 AM", "03/06/2014 12:60:00 AM",
+             "03/06/2014 12:30:00 AM\n", " 03/06/2014 12:30:00 AM"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = [str(r[0]) for r in df.select(parse_report_timestamp("t")).collect()]
+    assert found == ["2014-03-06 00:30:59", "None", "None", "None", "None"]
+    empty = {name: None for name in CRIME_SCHEMA.fieldNames()}
+    rows = [empty | {"dr_no": i, "area_name": t, "date_rptd": t} for i, t in enumerate(texts)]
+    crimes = spark.createDataFrame(rows, CRIME_SCHEMA)
+    years = {r["year"]: r["area_name"] for r in top_closure_areas_sql(spark, crimes, crimes).collect()}
+    assert set(years) == {2014, None} and years[2014] == texts[0]

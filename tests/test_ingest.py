@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from incident_analytics.plans import ingest
@@ -53,7 +54,7 @@ def test_csv_keeps_codes_and_quotes(spark, tmp_path):
 
 def test_csv_binds_by_header_name(spark, tmp_path):
     path = write(str(tmp_path / "c.csv"), "Average Household Size,Zip Code\n2.5,90001\nx,90002\n")
-    df = read_csv(spark, path, CENSUS_SCHEMA)
+    df = read_csv(spark, path, T.StructType([CENSUS_SCHEMA["zip_code"], CENSUS_SCHEMA["average_household_size"]]))
     got = sorted((r["zip_code"], r["average_household_size"]) for r in df.collect())
     assert got == [(90001, 2.5), (90002, None)]
 
@@ -115,3 +116,22 @@ def test_export_from_ingested_equals_export_from_sources(spark, data_dir, tmp_pa
     assert sorted(a.collect()) == sorted(b.collect())
     assert {r["analysis"] for r in a.collect()} == {
         "assault_age_groups", "top_closure_areas", "income_per_person", "weapon_station_distance"}
+
+
+def test_csv_without_a_declared_column_is_refused(spark, tmp_path):
+    from incident_analytics.schemas import INCOME_SCHEMA
+    from incident_analytics.sources.files import read_csv
+    (tmp_path / "income.csv").write_text("Zip Code,Community,Median Income\n90001,X,$1\n")
+    with pytest.raises(ValueError, match="estimated_median_income"):
+        read_csv(spark, str(tmp_path / "income.csv"), INCOME_SCHEMA)
+
+
+def test_reruns_replace_earlier_output(spark, data_dir, tmp_path):
+    from incident_analytics.plans import export, ingest
+    root = os.path.join(data_dir, "sf0.001")
+    for run in (ingest.run_ingest_all_datasets, ingest.run_ingest_mo_codes, export.run_analysis_results_export):
+        out = str(tmp_path / run.__name__)
+        first = run(spark, root, out).collect()
+        files = sum(len(names) for _, _, names in os.walk(out))
+        assert sorted(run(spark, root, out).collect(), key=str) == sorted(first, key=str)
+        assert sum(len(names) for _, _, names in os.walk(out)) == files

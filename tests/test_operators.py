@@ -208,10 +208,9 @@ def test_nearest_station_paths_agree(spark, data_dir):
     assert a == b
 
 
-def test_filters_and_renames(spark):
+def test_filters(spark):
     from incident_analytics.operators import (
-        filter_contains, filter_keywords, filter_not_null, filter_range, filter_valid_coords,
-        key_set, rename_columns,
+        filter_contains, filter_keywords, filter_range, filter_valid_coords,
     )
     df = spark.createDataFrame(
         [(1, "AGGRAVATED ASSAULT", "Handgun", 34.0, -118.0),
@@ -219,16 +218,10 @@ def test_filters_and_renames(spark):
          (3, None, None, None, None),
          (-1, "PARTNER - AGGRAVATED ASSAULT", "has begun", 35.0, -118.5)],
         "`AREA ` int, d string, m string, lat double, lon double")
-    assert rename_columns(df, {"AREA": "area", "missing": "x"}).columns[0] == "area"
     assert [r[0] for r in filter_contains(df, "d", "AGGRAVATED ASSAULT").collect()] == [1, -1]
     assert sorted(r[0] for r in filter_keywords(df, "m", ["weapon", "gun"]).collect()) == [-1, 1]
-    assert filter_not_null(df, "d", "m").count() == 3
     assert sorted(r[0] for r in filter_range(df, "`AREA `", lo=0).collect()) == [1, 2, 3]
     assert sorted(r[0] for r in filter_valid_coords(df, ("lat", "lon")).collect()) == [-1, 1]
-    assert key_set(df, "d") == ["AGGRAVATED ASSAULT", "Aggravated assault",
-                                "PARTNER - AGGRAVATED ASSAULT"]
-    with pytest.raises(ValueError):
-        key_set(df, "d", max_values=2)
 
 
 def test_exact_median_hot_group_default_settings(spark):

@@ -2,14 +2,18 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from incident_analytics.plans.assaults import assault_age_groups
 from incident_analytics.plans.closure import closure_rates_by_area_year
 from incident_analytics.sources.tables import read_source
 from tests.oracle import normalized
+from incident_analytics.schemas import CRIME_SCHEMA
+from incident_analytics.streaming import jobs
 from incident_analytics.streaming import (
     incremental_crime_report_ingest, streaming_assault_age_groups, streaming_closure_rates,
+    streaming_weapon_counts_by_area,
 )
 
 
@@ -89,3 +93,37 @@ def test_backlog_is_split_into_bounded_batches(spark, data_dir, tmp_path):
     query.awaitTermination()
     sizes = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"] > 0]
     assert len(sizes) == len(parts) and sum(sizes) == src.count()
+
+
+STREAMED = ("incremental_crime_report_ingest", "streaming_assault_age_groups", "streaming_closure_rates",
+            "streaming_weapon_counts_by_area", "streaming_daily_report_counts")
+
+
+@pytest.mark.parametrize("name", STREAMED)
+def test_table_stored_as_folder_gives_the_same_result(spark, data_dir, tmp_path, name):
+    root, split = os.path.join(data_dir, "sf0.001"), str(tmp_path / "split")
+    for table, parts in (("crimes_2020_2025", 6), ("mo_codes", 1)):
+        read_source(spark, root, table).repartition(parts).write.parquet(f"{split}/{table}.parquet")
+    run = getattr(jobs, f"run_{name}")
+    whole = normalized(run(spark, root).collect())
+    assert whole and normalized(run(spark, split).collect()) == whole
+
+
+@pytest.mark.parametrize("name", STREAMED[:4])
+def test_second_run_with_the_same_state_adds_nothing(spark, data_dir, tmp_path, name):
+    run = getattr(jobs, f"run_{name}")
+    root, state = os.path.join(data_dir, "sf0.001"), str(tmp_path / "state")
+    first = normalized(run(spark, root, state).collect())
+    assert normalized(run(spark, root, state).collect()) == first
+
+
+def test_stream_matches_a_code_list_of_any_size(spark, tmp_path):
+    lines = spark.range(30_000).selectExpr("concat(lpad(id, 5, '0'), ' weapon') as value")
+    row = {name: None for name in CRIME_SCHEMA.fieldNames()}
+    rows = [row | {"dr_no": i, "area_name": "A", "mocodes": codes}
+            for i, codes in enumerate(["00007 x", "29999", "30000", None])]
+    spark.createDataFrame(rows, CRIME_SCHEMA).write.parquet(str(tmp_path / "in"))
+    for _ in range(2):
+        out = streaming_weapon_counts_by_area(spark, str(tmp_path / "in"), lines, str(tmp_path / "table"),
+                                              str(tmp_path / "checkpoint"))
+        assert [tuple(r) for r in out.collect()] == [("A", 2)]
