@@ -34,6 +34,8 @@ SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest
 #: Selected records with at most so many bytes between them are read together,
 #: up to so many bytes at once (a longer record is read alone).
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
+#: Bytes of records that a reading task gets, about.
+TASK_BYTES = 16 << 20
 
 
 def _gzip(data: bytes) -> bytes:
@@ -152,7 +154,10 @@ def read_records(selected: DataFrame, with_payload: bool = True) -> DataFrame:
     a response as read, of a revisit as its header says.  A revisit has no
     payload, and without ``with_payload`` no record has.
     """
-    places = selected.select("file", "offset", "length").repartitionByRange("file", "offset")
+    # Index rows are short, so the number of tasks follows from the bytes they point to.
+    size = selected.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    places = selected.select("file", "offset", "length").repartitionByRange(
+        1 + size // TASK_BYTES, "file", "offset")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
