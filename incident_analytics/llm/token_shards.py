@@ -95,9 +95,9 @@ def text_encoder(definition: str) -> Callable[[pa.Array], Iterator]:
         return b"".join([token.id.to_bytes(4, "little") for token in model.tokenize(piece)])
 
     def of_word(word: str) -> bytes:
-        word = normalize(word)
         if word.isascii() and word.isalpha():
             return of_piece(word)
+        word = normalize(word)
         if len(known) > CACHED_WORDS // 4:
             known.clear()
         for piece, _ in (found := split(word)):
@@ -181,8 +181,8 @@ def read_shards(shards: DataFrame) -> DataFrame:
                     shard = TokenShard(file.read())
                 tokens, ends = shard.tokens.values(), shard.ends
                 begins = np.concatenate([[0], ends[:-1]])
-                crc = [zlib.crc32(tokens[a:b].astype("<u4").tobytes())
-                       for a, b in zip(begins.tolist(), ends.tolist())]
+                wide = tokens.astype("<u4")
+                crc = [zlib.crc32(wide[a:b]) for a, b in zip(begins.tolist(), ends.tolist())]
                 count = len(ends)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([partition] * count, pa.int32()),
@@ -191,7 +191,9 @@ def read_shards(shards: DataFrame) -> DataFrame:
                     pa.array(ends - begins), pa.array(crc, pa.int64())],
                     ["partition", "part", "place", "doc_id", "start_in_shard", "n_tokens", "ids_crc32"])
 
-    files = shards.select("partition", "part", "file").repartition("partition", "part")
+    # A shard's row is short, its file is not: each gets a task, which an
+    # explicit number of partitions keeps Spark from merging.
+    files = shards.select("partition", "part", "file").repartition(max(1, shards.count()))
     docs = files.mapInArrow(read, DOC_SCHEMA)
     return docs.join(F.broadcast(starts), ["partition", "part"]).select(
         "doc_id", (F.col("shard_start") + F.col("start_in_shard")).alias("start"), "n_tokens", "ids_crc32")

@@ -65,7 +65,7 @@ class WaveletMatrix:
         """Of unsigned integers below ``2 ** bits``."""
         planes = []
         for shift in range(bits - 1, -1, -1):
-            ones = (values >> shift & 1).astype(bool)
+            ones = values & values.dtype.type(1 << shift) != 0
             planes.append(BitPlane(np.packbits(ones), len(values)))
             values = np.concatenate([values[~ones], values[ones]])
         return cls(planes, len(values))

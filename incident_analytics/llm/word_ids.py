@@ -28,10 +28,11 @@ class WordIds:
         known = self._known
         if len(known) > CACHED_WORDS:
             known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = self._encode(word)
-        return [known[word] for word in words]
+        packed = list(map(known.get, words))
+        for i, found in enumerate(packed):
+            if found is None:
+                packed[i] = known[words[i]] = self._encode(words[i])
+        return packed
 
     def of_texts(self, texts) -> Iterator:
         """The ids of each text in turn, as numpy arrays; ``texts`` is an
