@@ -53,7 +53,7 @@ _CUBE = ["_k0", "_k1", "_k2"]
 _REP = ["_c0", "_c1", "_c2"]
 
 
-def _unit_vector(lat: Column, lon: Column) -> list[Column]:
+def unit_vector(lat: Column, lon: Column) -> list[Column]:
     la, lo = F.radians(lat), F.radians(lon)
     return [F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)]
 
@@ -183,12 +183,12 @@ def nearest_by_cells(rows: DataFrame, ref: DataFrame, lat: str, lon: str, ref_la
     points = (rows.select(F.col(lat).alias("_la"), F.col(lon).alias("_lo"))
               .where(F.col("_la").isNotNull() & F.col("_lo").isNotNull()).distinct())
     points = points.select("_la", "_lo", *[c.alias(f"_r{i}") for i, c in enumerate(
-        _unit_vector(F.col("_la"), F.col("_lo")))])
+        unit_vector(F.col("_la"), F.col("_lo")))])
     sites = (ref.where(F.col(ref_lat).isNotNull() & F.col(ref_lon).isNotNull())
              .select(F.col(ref_lat).alias("_sla"), F.col(ref_lon).alias("_slo")).distinct())
     # Both passes and the choice of the finest cube side read the sites.
     refs = materialize(sites.select("_sla", "_slo", *[c.alias(f"_s{i}") for i, c in enumerate(
-        _unit_vector(F.col("_sla"), F.col("_slo")))]))
+        unit_vector(F.col("_sla"), F.col("_slo")))]))
     if refs.limit(1).count() == 0:
         return rows.withColumn(out_col, F.lit(None).cast("double"))
     finest = _start_side(refs, max_per_cube)

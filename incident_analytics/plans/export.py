@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from incident_analytics.config import output_location
+from incident_analytics.operators import union_all
 from incident_analytics.plans.assaults import assault_age_groups
 from incident_analytics.plans.closure import top_closure_areas
 from incident_analytics.plans.income import income_per_person
-from incident_analytics.plans.ingest import ingest_all, rows_written, source_tables
+from incident_analytics.plans.ingest import ingest_all, ingest_files, rows_written, source_tables
 from incident_analytics.sources.files import read_parquet, write_tables
 from incident_analytics.plans.weapons import weapon_station_distance
 from incident_analytics.schemas import CENSUS, INCOME, MO_CODES, STATIONS
@@ -53,6 +55,39 @@ def export_analysis_results(spark: SparkSession, tables: Mapping[str, DataFrame]
                         "analysis")
 
 
+#: The column of each analysis that names a row, and the one with its figure.
+NAME_AND_VALUE = {
+    "assault_age_groups": ("age_group", None),
+    "top_closure_areas": ("area_name", "closed_rate"),
+    "income_per_person": ("zip_code", "income_per_person"),
+    "weapon_station_distance": ("area_name", "avg_distance_km"),
+}
+
+
+def combined_results(results: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all four analyses in one table: ``analysis, name, year,
+    rank, incidents, value``; what an analysis lacks is null."""
+    parts = []
+    for analysis, df in results.items():
+        name, value = NAME_AND_VALUE[analysis]
+        own = lambda c, kind: (F.col(c) if c in df.columns else F.lit(None)).cast(kind)
+        parts.append(df.select(
+            F.lit(analysis).alias("analysis"), own(name, "string").alias("name"),
+            own("year", "int").alias("year"), own("rank", "int").alias("rank"),
+            own("incidents", "long").alias("incidents"), own(value, "double").alias("value")))
+    return union_all(*parts)
+
+
+def analyses_from_files(spark: SparkSession, paths: Mapping[str, str], out_root: str) -> DataFrame:
+    """Ingest the original CSV and text files into tables under ``out_root``
+    (replacing earlier ones) and run the four analyses on these tables.
+
+    ``paths`` maps the six source names to files or folders of files.
+    """
+    ingest_files(spark, paths, out_root)
+    return combined_results(analysis_results(ingested_tables(spark, out_root)))
+
+
 def run_analysis_results_export(spark: SparkSession, root: str,
                                 out_root: str | None = None) -> DataFrame:
     """Ingest the sources of ``root``, run the analyses on the ingested tables

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_analytics.functions import parse_currency, round_half_up, safe_ratio
-from incident_analytics.operators import join_on_key, row_counts
-from incident_analytics.sources.tables import census_table, income_table
+from incident_analytics.operators import count_by, join_on_key, row_counts
+from incident_analytics.sources.tables import (
+    census_table, crime_reports, income_table, report_zip_codes,
+)
 
 
 def parsed_incomes(income: DataFrame) -> DataFrame:
@@ -70,6 +72,26 @@ def unmatched_zip_codes(census: DataFrame, income: DataFrame) -> DataFrame:
             .orderBy("zip_code"))
 
 
+def incident_rates_by_zip(crimes: DataFrame, report_zips: DataFrame, census: DataFrame,
+                          income: DataFrame) -> DataFrame:
+    """Per ZIP code of the census: reports, residents, reports per 1,000
+    residents and income per person (mean income of the ZIP code's communities
+    by household size).
+
+    ``report_zips`` lists ``dr_no, zip_code``; a report counts once in each of
+    its ZIP codes, however many rows it has.
+    """
+    placed = (report_zips.where(F.col("zip_code").isNotNull()).select("dr_no", "zip_code").distinct()
+              .join(crimes.select("dr_no"), "dr_no", "left_semi"))
+    incidents = count_by(placed, "zip_code", name="incidents")
+    incomes = income.groupBy("zip_code").agg(F.avg(parse_currency("estimated_median_income")).alias("income"))
+    return census.join(incidents, "zip_code", "left").join(incomes, "zip_code", "left").select(
+        "zip_code", F.coalesce("incidents", F.lit(0)).alias("incidents"),
+        F.col("total_population").alias("residents"),
+        safe_ratio(1000 * F.coalesce("incidents", F.lit(0)), "total_population").alias("incidents_per_1000"),
+        safe_ratio("income", "average_household_size").alias("income_per_person"))
+
+
 def run_parsed_incomes(spark: SparkSession, root: str) -> DataFrame:
     return parsed_incomes(income_table(spark, root))
 
@@ -92,3 +114,8 @@ def run_lookup_zip_income(spark: SparkSession, root: str, zip_code: int = 90011)
 
 def run_unmatched_zip_codes(spark: SparkSession, root: str) -> DataFrame:
     return unmatched_zip_codes(census_table(spark, root), income_table(spark, root))
+
+
+def run_incident_rates_by_zip(spark: SparkSession, root: str) -> DataFrame:
+    return incident_rates_by_zip(crime_reports(spark, root), report_zip_codes(spark, root),
+                                 census_table(spark, root), income_table(spark, root))

@@ -150,10 +150,15 @@ def source_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def source_files(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
     """The six sources from their original files: CSV exports with a header
-    row, and the MO code list as plain text lines."""
+    row, and the MO code list as plain text lines.
+
+    Quoted values may hold line breaks, so Spark reads each CSV file in one
+    task.  A source can be a folder of files, which are read in parallel.
+    """
     schemas = {CRIMES_OLD: CRIME_SCHEMA, CRIMES_NEW: CRIME_SCHEMA, STATIONS: STATION_SCHEMA,
                CENSUS: CENSUS_SCHEMA, INCOME: INCOME_SCHEMA}
-    out = {name: read_csv(spark, paths[name], schema) for name, schema in schemas.items()}
+    out = {name: read_csv(spark, paths[name], schema, multiLine="true")
+           for name, schema in schemas.items()}
     out[MO_CODES] = read_lines(spark, paths[MO_CODES])
     return out
 

@@ -23,12 +23,13 @@ from incident_analytics.functions import (
     tokenize,
 )
 from incident_analytics.operators import (
-    approx_quantiles_by, distinct_values, exact_median_by, filter_keywords,
+    approx_quantiles_by, count_by, distinct_values, exact_median_by, filter_keywords,
     filter_valid_coords, flag_any_token, join_dimension, mean_and_count_by, semi_join_tokens,
     top_k,
 )
+from incident_analytics.operators.nearby import cube_of, cubes_within, may_be_within, space_point
 from incident_analytics.operators.nearest import nearest_by_cells, nearest_inline
-from incident_analytics.sources.tables import code_lines, crime_reports, stations_table
+from incident_analytics.sources.tables import code_lines, crime_reports, public_sites, stations_table
 
 WEAPON_KEYWORDS = ("weapon", "gun")
 
@@ -163,6 +164,22 @@ def approx_distance_quantiles_by_area(crimes: DataFrame, stations: DataFrame,
 # exact cell search takes over.
 NEAREST_INLINE_LIMIT = 512
 
+# Cubes in which incidents look for sites: sides from 2^-3 km to 2^16 km, more
+# than the Earth's girth.
+SMALLEST_CUBE, LARGEST_CUBE = -3, 16
+
+
+def with_nearest_station(points: DataFrame, stations: DataFrame,
+                         max_inline: int = NEAREST_INLINE_LIMIT) -> DataFrame:
+    """``points`` with ``nearest_km``, the distance of ``lat, lon`` to the
+    nearest station with valid coordinates."""
+    st = station_points(stations).where(point_filter("station_lat", "station_lon"))
+    fetched = st.select("station_lat", "station_lon").limit(max_inline + 1).collect()
+    if len(fetched) > max_inline:
+        return nearest_by_cells(points, st, "lat", "lon", "station_lat", "station_lon", "nearest_km")
+    sites = [(r["station_lat"], r["station_lon"]) for r in fetched]
+    return points.withColumn("nearest_km", nearest_inline(F.col("lat"), F.col("lon"), sites))
+
 
 def nearest_station_distance(crimes: DataFrame, stations: DataFrame, lines: DataFrame,
                              max_inline: int = NEAREST_INLINE_LIMIT) -> DataFrame:
@@ -175,23 +192,52 @@ def nearest_station_distance(crimes: DataFrame, stations: DataFrame, lines: Data
     list is searched exactly by spatial cells (``operators.nearest``), never
     by pairing every incident with every station.
     """
-    st = station_points(stations).where(point_filter("station_lat", "station_lon"))
     incidents = crimes.select("area_name", "mocodes", "lat", "lon") \
         .where(point_filter("lat", "lon"))
     weapon = weapon_incidents(incidents, lines).select("area_name", "lat", "lon")
-    fetched = st.select("station_lat", "station_lon").limit(max_inline + 1).collect()
-    if len(fetched) <= max_inline:
-        points = [(r["station_lat"], r["station_lon"]) for r in fetched]
-        with_nearest = weapon.withColumn(
-            "nearest_km", nearest_inline(F.col("lat"), F.col("lon"), points))
-    else:
-        with_nearest = nearest_by_cells(weapon, st, "lat", "lon", "station_lat", "station_lon",
-                                        "nearest_km")
+    with_nearest = with_nearest_station(weapon, stations, max_inline)
     return (with_nearest.groupBy("area_name")
             .agg(F.avg("nearest_km").alias("avg_nearest_km"),
                  F.count(F.lit(1)).alias("incidents")))
 
 
+def new_station_candidates(crimes: DataFrame, stations: DataFrame, lines: DataFrame,
+                           sites: DataFrame) -> DataFrame:
+    """For each public site with valid coordinates: weapon incidents nearer to
+    it than to any station, and the kilometres a station there would save them.
+
+    An incident can only gain from sites closer than its nearest station.  So
+    incidents look for sites in a cube of about that size, and distant pairs
+    never meet.  Incidents and sites at the same point are compared once.
+    """
+    incidents = count_by(weapon_incidents(
+        crimes.where(point_filter("lat", "lon")).select("mocodes", "lat", "lon"), lines), "lat", "lon")
+    reached = with_nearest_station(incidents, stations)
+    # Cube sides are powers of two, at least twice the distance to the station.
+    level = F.ceil(F.log2(F.greatest(2 * F.col("nearest_km"), F.lit(2.0 ** SMALLEST_CUBE)))).cast("int")
+    reached = reached.withColumn("level", level).withColumn(
+        "cube", cube_of(F.col("lat"), F.col("lon"), F.pow(F.lit(2.0), F.col("level")))).withColumn(
+        "point", space_point(F.col("lat"), F.col("lon")))
+    places = sites.where(point_filter("lat", "lon")).select(
+        F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon")).distinct().withColumn(
+        "site_point", space_point(F.col("site_lat"), F.col("site_lon")))
+    side = F.pow(F.lit(2.0), F.col("level"))
+    offered = places.select("*", F.explode(F.sequence(F.lit(SMALLEST_CUBE), F.lit(LARGEST_CUBE))).alias(
+        "level")).select("*", F.explode(cubes_within(F.col("site_lat"), F.col("site_lon"), side / 2, side))
+                         .alias("cube"))
+    saved = F.col("nearest_km") - F.col("site_km")
+    gains = (reached.join(offered, ["level", "cube"])
+             .where(may_be_within(F.col("point"), F.col("site_point"), F.col("nearest_km")))
+             .withColumn("site_km", haversine_km("lat", "lon", "site_lat", "site_lon"))
+             .where(F.col("site_km") < F.col("nearest_km"))
+             .groupBy("site_lat", "site_lon").agg(F.sum("n").alias("incidents_nearer"),
+                                                  F.sum(F.col("n") * saved).alias("km_saved")))
+    return sites.where(point_filter("lat", "lon")).join(
+        gains, (F.col("lat") == F.col("site_lat")) & (F.col("lon") == F.col("site_lon")), "left").select(
+        "site_id", "site_name", F.coalesce("incidents_nearer", F.lit(0)).alias("incidents_nearer"),
+        F.coalesce("km_saved", F.lit(0.0)).alias("km_saved"))
+
+
 def run_weapon_codes(spark: SparkSession, root: str) -> DataFrame:
     return weapon_codes(code_lines(spark, root))
 
@@ -246,3 +292,8 @@ def run_nearest_station_distance(spark: SparkSession, root: str) -> DataFrame:
 
 def run_weapon_incidents_by_month(spark: SparkSession, root: str) -> DataFrame:
     return weapon_incidents_by_month(crime_reports(spark, root), code_lines(spark, root))
+
+
+def run_new_station_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return new_station_candidates(crime_reports(spark, root), stations_table(spark, root),
+                                  code_lines(spark, root), public_sites(spark, root))

@@ -78,13 +78,28 @@ INCOME_SCHEMA = T.StructType([
 ])
 INCOME_RENAMES = {"estimated_median_income": "income_raw"}
 
-# Table names of the six sources inside a data root.
+REPORT_ZIP_SCHEMA = T.StructType([
+    T.StructField("dr_no", T.LongType()),
+    T.StructField("zip_code", T.IntegerType()),
+])
+
+SITE_SCHEMA = T.StructType([
+    T.StructField("site_id", T.LongType()),
+    T.StructField("site_name", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("lon", T.DoubleType()),
+])
+
+# Table names of the sources inside a data root.
 CRIMES_OLD = "crimes_2010_2019"
 CRIMES_NEW = "crimes_2020_2025"
 STATIONS = "police_stations"
 MO_CODES = "mo_codes"
 CENSUS = "census_2010_zip"
 INCOME = "income_2015"
+REPORT_ZIPS = "report_zip_codes"
+SITES = "public_sites"
 
 SOURCE_SCHEMAS = {
     CRIMES_OLD: CRIME_SCHEMA,
@@ -93,6 +108,8 @@ SOURCE_SCHEMAS = {
     MO_CODES: CODE_LINE_SCHEMA,
     CENSUS: CENSUS_SCHEMA,
     INCOME: INCOME_SCHEMA,
+    REPORT_ZIPS: REPORT_ZIP_SCHEMA,
+    SITES: SITE_SCHEMA,
 }
 
 # Headers as they appear in the original CSV exports, mapped to the column

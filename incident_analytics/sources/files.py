@@ -31,10 +31,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     or one stray bad value never shifts or fails a column.  A column missing
     from the header raises an error that names it.  Codes declared as
     strings keep their leading zeros.  Quotes inside fields are doubled
-    (``"a ""b"", c"``), hence ``escape='"'`` by default.  Without a schema the
+    (``"a ""b"", c"``), hence ``escape='"'`` by default.  An empty field is NULL
+    and a quoted empty one is empty text.  Without a schema the
     types are inferred, which costs an extra pass over the data.
     """
-    opts = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
+    # Spark also turns text that equals ``nullValue`` into NULL, so this is a
+    # character that no text file holds.
+    opts = {"header": "true", "escape": '"', "mode": "PERMISSIVE", "nullValue": "\0"}
     opts.update(options)
     if schema is None:
         opts.setdefault("inferSchema", "true")

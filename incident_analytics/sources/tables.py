@@ -1,8 +1,9 @@
-"""The six source tables of a data root, read with declared schemas.
+"""The source tables of a data root, read with declared schemas.
 
 A data root is a folder holding one Parquet dataset per source, named
 ``<table>.parquet``: the two crime report files, police stations, the MO
-code list (one text line per row), census figures and 2015 income.
+code list (one text line per row), census figures and 2015 income.  Two more
+are optional: the ZIP codes of reports, and public sites.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from incident_analytics.operators.sets import union_all
 from incident_analytics.schemas import (
     CENSUS, CENSUS_RENAMES, CENSUS_SCHEMA, CRIME_COLUMNS, CRIME_RENAMES, CRIMES_NEW, CRIMES_OLD,
-    INCOME, INCOME_RENAMES, INCOME_SCHEMA, MO_CODES, SOURCE_SCHEMAS, STATION_RENAMES,
-    STATION_SCHEMA, STATIONS,
+    INCOME, INCOME_RENAMES, INCOME_SCHEMA, MO_CODES, REPORT_ZIPS, SITES, SOURCE_SCHEMAS,
+    STATION_RENAMES, STATION_SCHEMA, STATIONS,
 )
 
 
@@ -60,6 +61,16 @@ def income_table(spark: SparkSession, root: str) -> DataFrame:
     return read_source(spark, root, INCOME)
 
 
+def report_zip_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The ZIP codes that each report number belongs to."""
+    return read_source(spark, root, REPORT_ZIPS)
+
+
+def public_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Public buildings and their coordinates."""
+    return read_source(spark, root, SITES)
+
+
 def _raw_names(df: DataFrame, renames: dict[str, str], columns: list[str]) -> DataFrame:
     return df.select(*[F.col(renames.get(c, c)).alias(c) for c in columns])
 
