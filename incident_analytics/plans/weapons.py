@@ -23,7 +23,7 @@ from incident_analytics.functions import (
     tokenize,
 )
 from incident_analytics.operators import (
-    approx_quantiles_by, count_by, distinct_values, exact_median_by, filter_keywords,
+    approx_quantiles_by, distinct_values, exact_median_by, filter_keywords,
     filter_valid_coords, flag_any_token, join_dimension, mean_and_count_by, semi_join_tokens,
     top_k,
 )
@@ -210,9 +210,12 @@ def new_station_candidates(crimes: DataFrame, stations: DataFrame, lines: DataFr
     incidents look for sites in a cube of about that size, and distant pairs
     never meet.  Incidents and sites at the same point are compared once.
     """
-    incidents = count_by(weapon_incidents(
-        crimes.where(point_filter("lat", "lon")).select("mocodes", "lat", "lon"), lines), "lat", "lon")
-    reached = with_nearest_station(incidents, stations)
+    incidents = weapon_incidents(
+        crimes.where(point_filter("lat", "lon")).select("mocodes", "lat", "lon"), lines)
+    # An aggregate keeps the long distance expression from being repeated in
+    # every later step that uses it.
+    reached = with_nearest_station(incidents, stations).groupBy("lat", "lon").agg(
+        F.count(F.lit(1)).alias("n"), F.min("nearest_km").alias("nearest_km"))
     # Cube sides are powers of two, at least twice the distance to the station.
     level = F.ceil(F.log2(F.greatest(2 * F.col("nearest_km"), F.lit(2.0 ** SMALLEST_CUBE)))).cast("int")
     reached = reached.withColumn("level", level).withColumn(
