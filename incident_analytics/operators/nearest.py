@@ -32,7 +32,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from incident_analytics.functions.geo import EARTH_RADIUS_KM, haversine_km
+from incident_analytics.functions.geo import haversine_km
 from incident_analytics.operators.joins import join_dimension
 from incident_analytics.operators.lineage import materialize
 
