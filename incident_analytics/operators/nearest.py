@@ -214,4 +214,4 @@ def nearest_by_cells(rows: DataFrame, ref: DataFrame, lat: str, lon: str, ref_la
     return join_dimension(rows, distances, [lat, lon], how="left").select(*rows.columns, out_col)
 
 
-__all__ = ["EARTH_RADIUS_KM", "nearest_by_cells", "nearest_inline"]
+__all__ = ["nearest_by_cells", "nearest_inline"]
