@@ -5,10 +5,11 @@ on single documents, lines that many documents of one host share (menus,
 licences, notices) are removed, and documents that consist mostly of such
 lines are rejected.
 
-Copies of a document must not turn its lines into shared ones.  So a line's
-documents are told apart by an anchor: the least hash among their other lines.
-Copies, even edited ones, mostly have the same anchor; documents that have only
-the line in common have different ones.
+Copies of a document must not turn its lines into shared ones.  So equal texts
+count once, and the texts that have a line are taken in the order of their
+hashes: one counts if enough of its word triples occur in none before it.
+Edited copies bring few new triples; documents that have a menu or a notice in
+common bring their own text.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = "[#*$%&|<>]"
 
-#: A line is shared if so many unrelated documents of a host have it, and if
-#: they are at least this share of the documents that have it.
+#: A line is shared if so many unrelated documents of a host have it.
 LINE_DOCUMENTS = 20
-UNRELATED_SHARE = 0.5
+#: Word triples by which texts are compared: those with the least hashes.
+SAMPLED_TRIPLES = 32
+#: An unrelated document has at least this share of triples of its own.
+MIN_OWN_SHARE = 0.2
 #: Documents keep at least this share of their characters, or they are rejected.
 MIN_KEPT_SHARE = 0.2
 
@@ -88,20 +91,37 @@ def text_statistics(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Dat
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
 
 
+def sampled_triples(docs: DataFrame) -> DataFrame:
+    """``text_hash, triples`` of each distinct text: the least hashes of three
+    words in a row, in lower case.  The last words of a text stand alone."""
+    found = docs.select(F.xxhash64("text").alias("text_hash"), words(F.lower("text")).alias("words"))
+    triples = F.transform("words", lambda word, i: F.xxhash64(
+        word, F.get("words", i + 1), F.get("words", i + 2)))
+    return found.select("text_hash", F.slice(F.sort_array(F.array_distinct(triples)), 1, SAMPLED_TRIPLES)
+                        .alias("triples")).distinct()
+
+
 def shared_lines(docs: DataFrame, host_col: str = "source") -> DataFrame:
     """``host, line``: hashes of the lines that at least ``LINE_DOCUMENTS``
     unrelated documents of a host share."""
-    hashes = F.sort_array(F.array_distinct(F.transform(lines_with_words(F.col("text")), line_hash)))
-    found = docs.select(F.col(host_col).alias("host"), hashes.alias("lines")).select(
-        "host", "lines", F.get("lines", F.lit(0)).alias("least"),
-        F.get("lines", F.lit(1)).alias("second")).select("host", F.explode("lines").alias("line"),
-                                                         "least", "second")
-    anchor = F.when(F.col("line") == F.col("least"), F.col("second")).otherwise(F.col("least"))
-    anchored = found.groupBy("host", "line", anchor.alias("anchor")).agg(F.count("*").alias("documents"))
-    counted = anchored.groupBy("host", "line").agg(F.count("*").alias("unrelated"),
-                                                   F.sum("documents").alias("documents"))
-    return counted.where((F.col("unrelated") >= LINE_DOCUMENTS)
-                         & (F.col("unrelated") >= UNRELATED_SHARE * F.col("documents"))).select("host", "line")
+    hashes = F.array_distinct(F.transform(lines_with_words(F.col("text")), line_hash))
+    found = docs.select(F.col(host_col).alias("host"), F.xxhash64("text").alias("text_hash"),
+                        F.explode(hashes).alias("line")).distinct()
+    frequent = found.groupBy("host", "line").count().where(F.col("count") >= LINE_DOCUMENTS).select(
+        F.col("host").alias("_host"), F.col("line").alias("_line"))
+    held = found.join(frequent, (F.col("line") == F.col("_line"))
+                      & F.col("host").eqNullSafe(F.col("_host")), "left_semi")
+    # For a plain explode Catalyst would test the size of the triples below the
+    # stored words and split the text once per word.
+    triples = held.join(sampled_triples(docs), "text_hash").select(
+        "host", "line", "text_hash", F.size("triples").alias("sampled"),
+        F.explode_outer("triples").alias("triple"))
+    firsts = triples.groupBy("host", "line", "triple").agg(
+        F.min_by("sampled", "text_hash").alias("sampled"), F.min("text_hash").alias("text_hash"))
+    own = firsts.groupBy("host", "line", "text_hash").agg(F.count("*").alias("own"),
+                                                          F.max("sampled").alias("sampled"))
+    unrelated = own.where(F.col("own") >= MIN_OWN_SHARE * F.col("sampled")).groupBy("host", "line").count()
+    return unrelated.where(F.col("count") >= LINE_DOCUMENTS).select("host", "line")
 
 
 def removed_lines(docs: DataFrame, host_col: str = "source") -> DataFrame:

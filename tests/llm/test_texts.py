@@ -133,6 +133,24 @@ def test_shared_lines_are_removed_but_copies_stay(spark):
     assert kept[3].text == own[3] and kept[3].n_chars == len(own[3]) and kept[60].text == own[0]
 
 
+def test_long_menus_and_lines_beside_many_copies_are_shared(spark):
+    menu = "\n".join(f"menu entry number {i}" for i in range(10))
+    own = ["\n".join(prose(1000 + 3 * i + k, 20).replace("\n", " ") for k in range(3)) for i in range(60)]
+    notice = "this notice stands on every page"
+    other = [prose(2000 + i, 60) for i in range(200)]
+    copied = prose(3000, 100).split()
+    edited = [" ".join([*copied[:i % 100], f"edit{i}", *copied[i % 100 + 1:]]) for i in range(300)]
+    rows = [(i, f"{menu}\n{text}", "menus") for i, text in enumerate(own)]
+    rows += [(1000 + i, f"{notice}\n{text}", "copies") for i, text in enumerate(other)]
+    rows += [(2000 + i, f"{notice}\n{prose(3001, 60)}", "copies") for i in range(1000)]
+    rows += [(4000 + i, f"{notice}\nread on below\n{text}", "edits") for i, text in enumerate(edited)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r.doc_id: r.text for r in line_rules.keep_good_documents(docs).collect()}
+    assert [kept[i] for i in range(60)] == own
+    assert [kept[1000 + i] for i in range(200)] == other and kept[2500] == prose(3001, 60)
+    assert all(kept[i] == text for i, text, source in rows if source == "edits")
+
+
 def test_token_shards_read_back(documents, texts, no_documents, tmp_path):
     definition = open(f"{FOLDER}/{token_shards.TOKENIZER_FILE}").read()
     plain = Tokenizer.from_str(definition)
