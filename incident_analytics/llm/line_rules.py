@@ -29,7 +29,7 @@ LINE_DOCUMENTS = 20
 SAMPLED_TRIPLES = 32
 #: An unrelated document has at least this share of triples of its own.
 MIN_OWN_SHARE = 0.2
-#: Documents keep at least this share of their characters, or they are rejected.
+#: Documents keep at least this share of their words' characters, or they are rejected.
 MIN_KEPT_SHARE = 0.2
 
 
@@ -91,6 +91,11 @@ def text_statistics(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Dat
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
 
 
+def word_characters(line: Column) -> Column:
+    """How many characters of a line aren't ASCII white space."""
+    return F.char_length(F.translate(line, " \t\n\x0b\x0c\r", ""))
+
+
 def sampled_triples(docs: DataFrame) -> DataFrame:
     """``text_hash, triples`` of each distinct text: the least hashes of three
     words in a row, in lower case.  The last words of a text stand alone."""
@@ -126,9 +131,9 @@ def shared_lines(docs: DataFrame, host_col: str = "source") -> DataFrame:
 
 def removed_lines(docs: DataFrame, host_col: str = "source") -> DataFrame:
     """``doc_id, text_hash, lines, removed_chars`` of the documents that have
-    shared lines: the hashes of these lines and the characters in them."""
+    shared lines: the hashes of these lines and the characters of their words."""
     lines = F.transform(lines_with_words(F.col("text")), lambda line, i: F.struct(
-        i.alias("at"), line_hash(line).alias("line"), F.char_length(line).alias("n_chars")))
+        i.alias("at"), line_hash(line).alias("line"), word_characters(line).alias("n_chars")))
     found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(host_col).alias("host"),
                         F.explode(lines).alias("found")).select("doc_id", "text_hash", "host", "found.*")
     shared = shared_lines(docs, host_col).withColumnRenamed("host", "shared_host")

@@ -151,6 +151,17 @@ def test_long_menus_and_lines_beside_many_copies_are_shared(spark):
     assert all(kept[i] == text for i, text, source in rows if source == "edits")
 
 
+def test_documents_are_rejected_by_the_words_they_lose(spark):
+    notice, padded = " ".join(f"w{i}" for i in range(100)), "home" + " " * 5000 + "about"
+    quarter = " ".join(f"own{i:03}" for i in range(16))
+    assert 0.24 < len(quarter.replace(" ", "")) / len(f"{notice}{quarter}".replace(" ", "")) < 0.26
+    rows = [(i, f"{notice}\n{padded}\n{prose(i, 200)}") for i in range(30)]
+    rows += [(50, f"{notice}\n{quarter}"), (51, f"{padded}\n{prose(51, 60)}"), (52, f"{notice}\nshort end")]
+    docs = spark.createDataFrame([(*row, "a") for row in rows], "doc_id long, text string, source string")
+    kept = {r.doc_id: r.kept for r in line_rules.judge_documents(docs).collect()}
+    assert (kept.pop(52), set(kept.values())) == (False, {True})
+
+
 def test_token_shards_read_back(documents, texts, no_documents, tmp_path):
     definition = open(f"{FOLDER}/{token_shards.TOKENIZER_FILE}").read()
     plain = Tokenizer.from_str(definition)
