@@ -37,6 +37,8 @@ q s samp small span strike strong sub sup time tt u var wbr""".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never text of the page.
 SILENT_TAGS = frozenset("head iframe noscript object script select style svg template textarea".split())
+#: What can stand in a head; anything else ends it, as its end tag is optional.
+HEAD_TAGS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: A new tag of these closes an open one of the same set.
 SELF_CLOSING = (frozenset({"p"}), frozenset({"li"}), frozenset({"dt", "dd"}), frozenset({"tr"}),
                 frozenset({"td", "th"}), frozenset({"option"}))
@@ -94,12 +96,18 @@ def leaf_blocks(page: str) -> list[Block]:
             if stack[i][0] in within:
                 return
 
+    def leave_head(text: str, tag: str = "") -> None:
+        while stack and stack[-1][0] == "head" and (text.strip() or tag and tag not in HEAD_TAGS):
+            close("head")
+
     for found in MARKUP.finditer(page):
+        leave_head(page[at:found.start()])
         if not silent and found.start() > at:
             parts.append(page[at:found.start()])
             linked += (found.start() - at) * (in_link > 0)
         at = found.end()
         tag = (found[3] or "").lower()
+        leave_head("", "" if found[2] else tag or (found[1] or "").lower())
         if not tag:
             continue
         if tag not in INLINE_TAGS:
@@ -119,6 +127,7 @@ def leaf_blocks(page: str) -> list[Block]:
             stack.append((tag, names))
             silent += tag in SILENT_TAGS
             in_link += tag == "a"
+    leave_head(page[at:])
     if not silent:
         parts.append(page[at:])
     end_block()

@@ -57,6 +57,14 @@ def test_main_text_leaves_out_what_surrounds_it(pages):
     assert html_blocks.extract_main_text(pages.limit(0), html_blocks.train_on_pages(pages.limit(0))).count() == 0
 
 
+def test_a_head_ends_without_its_end_tag():
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p{}</style><template><p>no</p></template>\n"
+    for body in ("<body><p>Some text</p>", "<p>Some text</p></body>", "Some <b>text</b>", "Some text",
+                 "<textarea>no</textarea>Some text", "</head><body>Some text", "<head><body>Some text"):
+        assert [block.text for block in html_blocks.leaf_blocks(head + body)] == ["Some text"]
+    assert html_blocks.leaf_blocks(head) == []
+
+
 def test_urls(spark):
     urls = {"https://Sub.Example.ORG/en/12?x": ("sub.example.org", "/en/12", "example.org/en/1", "block"),
             "http://example.org/es/": ("example.org", "/es/", "example.org/es/", "block"),
