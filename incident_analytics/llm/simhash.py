@@ -143,6 +143,15 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
     return buckets.mapInArrow(link, "a long, b long")
 
 
+def rooted_fingerprints(marked: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``fingerprint, first_id, root`` of each distinct fingerprint of ``id,
+    fingerprint``: its least id, and the fingerprint that names its group."""
+    prints = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
+    roots = connected_components(near_links(prints, max_distance))
+    return prints.join(roots, prints.fingerprint == roots.node, "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           max_distance: int = MAX_DISTANCE, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
@@ -158,10 +167,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     marked = materialize(docs.select(F.col(id_col).alias("id"),
                                      fingerprint_column(F.col(text_col), shingle_words)
                                      .alias("fingerprint")))
-    prints = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
-    roots = connected_components(near_links(prints, max_distance))
-    rooted = prints.join(roots, prints.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = rooted_fingerprints(marked, max_distance)
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(least, "root").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select(
@@ -172,11 +178,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                   max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The document with the least id of each near-duplicate group, columns
-    unchanged.  Of several rows with the same id one stays."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["doc_id"])
+    unchanged.  Null ids come last.  Rows are told apart by id and text, so
+    documents of different groups all stay, whatever their ids."""
+    ensure_checkpoints(docs.sparkSession)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("first"),
+                   F.xxhash64("text").alias("first_hash"))
+    marked = materialize(docs.select(key.alias("id"), fingerprint_column(F.col("text"), shingle_words)
+                                     .alias("fingerprint")))
+    first = rooted_fingerprints(marked, max_distance).groupBy("root").agg(
+        F.min("first_id").alias("id")).select(F.col("id.first").alias("_first"),
+                                              F.col("id.first_hash").alias("_first_hash"))
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    return hashed.join(first, F.col("doc_id").eqNullSafe(F.col("_first")) & (
+        F.col("_text_hash") == F.col("_first_hash")), "left_semi").dropDuplicates(
+        ["doc_id", "_text_hash"]).drop("_text_hash")
 
 
 def run_near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -61,6 +61,13 @@ def test_near_duplicate_groups_equal_all_pairs(documents, texts, no_documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_one_per_group_keeps_documents_that_share_an_id(spark):
+    a, b, c, d = (prose(i, 80) for i in range(500, 504))
+    rows = [(None, a), (None, b), (7, c), (7, d), (8, c), (None, d), (7, c), (None, a)]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(row) for row in kept} == {(None, a), (None, b), (7, c), (7, d)} and len(kept) == 4
+
+
 def test_large_buckets_are_split_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BUCKET_PART", 4)
     prints = [1 << a | 1 << b for a in range(12) for b in range(a)] + [-1, -2, 0x0F0F << 40]
