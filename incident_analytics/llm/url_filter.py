@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -47,6 +48,8 @@ URL_TERMS = {
 }
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Parameters that name where a visitor came from, not what the page is about.
+_REFERRER = r"(?i)([?&](?:ref|referr?er|utm_source)=)[^&#]*"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -81,8 +84,9 @@ def _automaton(terms: Mapping[str, float]):
 
 
 def term_hits(terms: Mapping[str, float]):
-    """A function of a text column: the distinct terms in it that are bounded
-    by other characters than ASCII letters and digits, sorted."""
+    """A function of a url column: the distinct terms in it, percent-encoded or
+    not, that are bounded by other characters than ASCII letters and digits,
+    sorted."""
 
     @F.pandas_udf("array<string>")
     def hits(texts: pd.Series) -> pd.Series:
@@ -90,7 +94,7 @@ def term_hits(terms: Mapping[str, float]):
         inner = set("abcdefghijklmnopqrstuvwxyz0123456789")
 
         def of(text: str) -> list[str]:
-            text = f" {text.lower()} "
+            text = f" {unquote(text).lower()} "
             return sorted({term for end, term in automaton.iter(text)
                            if text[end + 1] not in inner and text[end - len(term)] not in inner})
 
@@ -105,15 +109,16 @@ def judge_urls(pages: DataFrame, rules: Iterable[HostRule] = HOST_RULES,
     """One row per page: ``page_id, host, path, rule, verdict, terms``.
 
     The verdict is the rule's where one fits.  Otherwise a page is blocked
-    when the weights of the distinct terms in host and path reach
-    ``REJECT_WEIGHT``; what follows ``?`` often names where a visitor came from.  A null
-    or empty url has an empty host and path, fits no rule and is allowed.
+    when the weights of the distinct terms in the whole url reach
+    ``REJECT_WEIGHT``; only the values of referrer parameters don't count.  A url
+    without ``://`` has an empty host and path and fits no rule, but its terms
+    count.  A null or empty url is allowed.
     Repeated rows are judged one by one; other columns are ignored.
     """
     weights = F.create_map(*[F.lit(x) for pair in terms.items() for x in pair])
+    searched = F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), _REFERRER, "$1")
     parts = pages.select(id_col, url_host(F.col(url_col)).alias("host"),
-                         url_path(F.col(url_col)).alias("path"))
-    parts = parts.withColumn("terms", term_hits(terms)(F.concat("host", "path")))
+                         url_path(F.col(url_col)).alias("path"), term_hits(terms)(searched).alias("terms"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     weight = F.aggregate("terms", F.lit(0.0), lambda total, term: total + weights[term])
     return parts.select(

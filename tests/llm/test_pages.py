@@ -75,6 +75,11 @@ def test_urls(spark):
             "http://free.net/recipes": ("free.net", "/recipes", None, "allow"),
             "http://free.net/cheap-free": ("free.net", "/cheap-free", None, "block"),
             "http://free.net/free": ("free.net", "/free", None, "allow"),
+            "http://a.example.net/search?q=porn": ("a.example.net", "/search", None, "block"),
+            "http://a.example.net/search?q=online%20poker": ("a.example.net", "/search", None, "block"),
+            "http://a.example.net/#casino": ("a.example.net", "/", None, "block"),
+            "http://a.example.net/?a=1&ref=casino.example.net": ("a.example.net", "/", None, "allow"),
+            "casino.example.net/poker": ("", "", None, "block"),
             "nothing": ("", "", None, "allow"), None: ("", "", None, "allow")}
     pages = spark.createDataFrame([(i, url, "clash") for i, url in enumerate(urls)],
                                   "page_id long, url string, host string")
