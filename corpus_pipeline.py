@@ -38,11 +38,15 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts with the vocabulary in ``$TOKENIZER_DIR``."""
+    """Encode the texts with the vocabulary in ``$TOKENIZER_DIR``, decode the
+    ids again and tell in ``restored`` whether that gives the text."""
     definition = byte_bpe.read_definition(
         spark, f"file://{os.environ['TOKENIZER_DIR']}/{byte_bpe.RANK_FILE}")
-    encoded = byte_bpe.encode_texts(docs, definition, keep=("doc_id", "lang", "source"))
-    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    kept = ("doc_id", "lang", "source")
+    encoded = byte_bpe.encode_texts(docs, definition, keep=(*kept, "text"))
+    decoded = byte_bpe.decode_ids(encoded, definition, keep=(*kept, "text", "token_ids"))
+    return decoded.select(*kept, "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                          (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("restored"))
 
 
 STAGES = [
@@ -50,7 +54,7 @@ STAGES = [
     ("quality classifier", quality_classifier),
     ("SimHash near-dedup", near_duplicates),
     ("benchmark decontamination", benchmark_passages),
-    ("byte-level BPE encoding", token_ids),
+    ("byte-level BPE encoding and decoding", token_ids),
 ]
 
 

@@ -12,6 +12,7 @@ import tiktoken
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from incident_analytics.llm import (
     byte_bpe, decontaminate, line_rules, rule_ensemble, simhash, token_shards, toxicity,
 )
@@ -39,6 +40,13 @@ def test_byte_bpe_encodes_as_tiktoken_and_decodes(documents, texts, no_documents
     assert [start for _, start, _ in byte_bpe.token_offsets(definition, "the 😀")][:2] == [0, 3]
 
 
+def test_the_last_stage_restores_the_texts(spark):
+    rows = [(1, "Ünï cödé  😀 I'll go"), (2, None), (3, "")]
+    docs = spark.createDataFrame([(*row, "en", "a") for row in rows], "doc_id long, text string, lang string, source string")
+    found = corpus_pipeline.token_ids(spark, docs, "").collect()
+    assert [r.restored for r in found] == [True] * 3 and sum(r.n_tokens > 0 for r in found) == 1
+
+
 def fingerprint(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     hashes = [xxhash.xxh64_intdigest(b" ".join(words[i:i + 4]), 42)
