@@ -21,12 +21,23 @@ def ensure_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI; without a scheme it lies in the cluster's default
+    file system, as for Spark's own readers and writers."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
 def run_folder(spark: SparkSession, kind: str) -> str:
     """A new shared folder for the files of one run, as a URI."""
-    root = checkpoint_root(spark)
-    if "://" not in root and not root.startswith("file:"):
-        root = f"file://{root}"
-    return f"{root}/{kind}/{uuid.uuid4().hex}"
+    return qualified(spark, f"{checkpoint_root(spark)}/{kind}/{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written to the new ``folder`` and read back: later steps start
+    from the table, also after executors are lost."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def open_store(uri: str):
