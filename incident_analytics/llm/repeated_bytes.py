@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from incident_analytics.llm.tables import read_table, run_folder, stored
+from incident_analytics.llm.tables import join_frequent, read_table, run_folder, stored
 
 #: Bytes of a string that must not occur twice; a multiple of ``COVER_STEPS``.
 LENGTH = 200
@@ -45,7 +45,8 @@ BLOCK_BYTES = 1 << 20
 #: Larger buckets are split into single strings.
 BUCKET_STRETCHES = 2_000
 
-KEY = ["text_a", "text_b"]
+#: Two hashes that name a row: of its text, and of its id and text.
+KEY = ["text_hash", "row_hash"]
 
 
 def least_ahead(values, width: int):
@@ -164,14 +165,15 @@ def _spans(flags, offset):
 
 
 def with_text_key(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` and two hashes of the text, which name it."""
+    """``doc_id, text`` and the row's key.  Copies of a text under other ids are
+    rows of their own, so that no key has many rows."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select(F.col("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_a"),
-                       F.xxhash64(F.lit(1), text).alias("text_b"))
+    return docs.select(F.col("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"),
+                       F.xxhash64("doc_id", text).alias("row_hash"))
 
 
 def corpus_stretches(texts: DataFrame, length: int) -> DataFrame:
-    """``text_a, text_b, bucket, digest, first, bytes`` of every text's stretches."""
+    """``text_hash, row_hash, bucket, digest, first, bytes`` of every text's stretches."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,11 +186,11 @@ def corpus_stretches(texts: DataFrame, length: int) -> DataFrame:
             ends = np.cumsum([0, *[len(row[0]) for row in found]]).astype(np.int32)
             lists = [pa.ListArray.from_arrays(ends, np.concatenate([row[i] for row in found] or [[]]).astype(kind))
                      for i, kind in enumerate((np.int64, np.int64, np.int32, np.int32))]
-            yield pa.RecordBatch.from_arrays([batch["text_a"], batch["text_b"], *lists],
+            yield pa.RecordBatch.from_arrays([batch["text_hash"], batch["row_hash"], *lists],
                                              [*KEY, "bucket", "digest", "first", "bytes"])
 
     marked = texts.select(*KEY, "text").mapInArrow(
-        mark, "text_a long, text_b long, bucket array<long>, digest array<long>, first array<int>, bytes array<int>")
+        mark, "text_hash long, row_hash long, bucket array<long>, digest array<long>, first array<int>, bytes array<int>")
     return marked.select(*KEY, F.inline(F.arrays_zip("bucket", "digest", "first", "bytes")))
 
 
@@ -208,11 +210,11 @@ def fetched(texts: DataFrame, wanted: DataFrame, columns: str, cut) -> DataFrame
                     *rows], [*KEY, *[c.split()[0] for c in columns.split(", ")]])
 
     return texts.join(lists, KEY).select(*KEY, "text", "wanted").mapInArrow(
-        pieces, f"text_a long, text_b long, {columns}")
+        pieces, f"text_hash long, row_hash long, {columns}")
 
 
 def spans_in_buckets(pieces: DataFrame, length: int) -> DataFrame:
-    """``text_a, text_b, start, end`` of what is repeated in the stretches of
+    """``text_hash, row_hash, start, end`` of what is repeated in the stretches of
     ``pieces`` (``bucket, first, data, alone``) whose digest stands ``alone``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,22 +247,22 @@ def spans_in_buckets(pieces: DataFrame, length: int) -> DataFrame:
             yield spans()
 
     return pieces.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        search, "text_a long, text_b long, start long, end long")
+        search, "text_hash long, row_hash long, start long, end long")
 
 
 def repeated_spans(texts: DataFrame, folder: str, length: int = LENGTH) -> DataFrame:
-    """``text_a, text_b, spans``: the places (start, end) that are repeated in
-    each distinct text that has any.  ``texts`` comes from ``with_text_key``."""
+    """``text_hash, row_hash, spans``: the places (start, end) that are repeated in
+    each text that has any.  ``texts`` comes from ``with_text_key``."""
     every = stored(corpus_stretches(texts, length), f"{folder}/stretches")
     buckets = every.groupBy("bucket").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest"))
-                                          .alias("mixed")).where("n > 1").drop("n")
-    shared = stored(every.join(buckets, "bucket"), f"{folder}/shared")
+                                          .alias("mixed")).where("n > 1")
+    shared = stored(join_frequent(every, buckets, ["bucket"], "n").drop("n"), f"{folder}/shared")
     digests = stored(shared.where("mixed").groupBy("bucket", "digest").agg(
         F.count("*").alias("n"), F.min(F.struct(*KEY, "first", "bytes")).alias("one")), f"{folder}/digests")
-    several = digests.where("n > 1").select("bucket", "digest")
+    several = digests.where("n > 1").select("bucket", "digest", "n")
     as_span = [*KEY, F.col("first").cast("long").alias("start"), (F.col("first") + F.col("bytes")).cast("long").alias("end")]
     whole = shared.where("not mixed").select(*as_span).union(
-        shared.where("mixed").join(several, ["bucket", "digest"], "left_semi").select(*as_span))
+        join_frequent(shared.where("mixed"), several, ["bucket", "digest"], "n").select(*as_span))
     large = digests.groupBy("bucket").count().where(F.col("count") > BUCKET_STRETCHES).select(
         "bucket", F.lit(True).alias("large"))
     chosen = digests.join(large, "bucket", "left").select(
@@ -284,9 +286,9 @@ def repeated_spans(texts: DataFrame, folder: str, length: int = LENGTH) -> DataF
     twice = strings.groupBy("bucket", "string").count().where("count > 1").select("bucket", "string")
     single = strings.join(twice, ["bucket", "string"], "left_semi").select(
         *KEY, "start", (F.col("start") + length).alias("end"))
-    spans = whole.union(part).union(single).distinct()
-    return stored(spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans")),
-                  f"{folder}/spans")
+    # A set, as repeated rows of the corpus share their key.
+    return stored(whole.union(part).union(single).groupBy(*KEY).agg(
+        F.collect_set(F.struct("start", "end")).alias("spans")), f"{folder}/spans")
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
