@@ -28,7 +28,7 @@ from incident_analytics.llm.tables import run_folder, stored
 
 #: Conversations of a shard at most, but in corpora with over ``CROWN_NODES``
 #: times as many turns.
-SHARD_CONVERSATIONS = 2_000
+SHARD_CONVERSATIONS = 200
 #: Nodes of the crown at most.
 CROWN_NODES = 1_000_000
 #: Nodes of small shards that are added up together.
