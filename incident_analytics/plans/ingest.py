@@ -152,8 +152,7 @@ def source_files(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, Dat
     """The six sources from their original files: CSV exports with a header
     row, and the MO code list as plain text lines.
 
-    Quoted values may hold line breaks, so Spark reads each CSV file in one
-    task.  A source can be a folder of files, which are read in parallel.
+    Quoted values may hold line breaks.  A source can be a folder of files.
     """
     schemas = {CRIMES_OLD: CRIME_SCHEMA, CRIMES_NEW: CRIME_SCHEMA, STATIONS: STATION_SCHEMA,
                CENSUS: CENSUS_SCHEMA, INCOME: INCOME_SCHEMA}

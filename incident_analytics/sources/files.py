@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incident_analytics.schemas import CSV_HEADER_NAMES
+from incident_analytics.sources.quoted_csv import quoted_records
 
 
 def _canonical_header(name: str) -> str:
@@ -34,6 +35,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     (``"a ""b"", c"``), hence ``escape='"'`` by default.  An empty field is NULL
     and a quoted empty one is empty text.  Without a schema the
     types are inferred, which costs an extra pass over the data.
+
+    With a schema and ``multiLine``, quoted fields may hold line breaks, and
+    files are still read in parallel (see ``quoted_csv``).
     """
     # Spark also turns text that equals ``nullValue`` into NULL, so this is a
     # character that no text file holds.
@@ -43,6 +47,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         opts.setdefault("inferSchema", "true")
         return spark.read.options(**opts).csv(path)
     raw = spark.read.options(**opts).option("inferSchema", "false").csv(path)
+    plain_quotes = opts["escape"] == '"' and opts["header"] == "true" and set(opts) <= {
+        "header", "escape", "mode", "nullValue", "multiLine"}
+    if opts.get("multiLine") == "true" and plain_quotes:
+        columns = ", ".join(f"`{name.replace('`', '``')}` string" for name in raw.columns)
+        parsed = F.from_csv("record", columns, opts | {"header": "false"})
+        raw = quoted_records(spark, path).where("not is_first").select(parsed.alias("row")).select("row.*")
     renamed = raw.toDF(*[_canonical_header(c) for c in raw.columns])
     missing = [f.name for f in schema.fields if f.name not in renamed.columns]
     if missing:
