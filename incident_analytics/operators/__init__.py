@@ -5,7 +5,7 @@ on a dimension table) that decide between a broadcast and a shuffle join.
 """
 
 from incident_analytics.operators.aggregates import (
-    count_by, mean_and_count_by, rate_by, row_counts,
+    count_by, distinct_with_copies, mean_and_count_by, rate_by, row_counts,
 )
 from incident_analytics.operators.filters import (
     distinct_values, filter_contains, filter_keywords, filter_range,
@@ -13,6 +13,7 @@ from incident_analytics.operators.filters import (
 )
 from incident_analytics.operators.joins import (
     flag_any_token, has_at_most, join_dimension, join_on_key, semi_join_tokens,
+    split_by_repeats,
 )
 from incident_analytics.operators.quantiles import approx_quantiles_by, exact_median_by
 from incident_analytics.operators.sets import union_all

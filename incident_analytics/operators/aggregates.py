@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incident_analytics.functions.numbers import safe_ratio
+from incident_analytics.operators.joins import split_by_repeats
 
 
 def count_by(df: DataFrame, *keys: str | Column, name: str = "n") -> DataFrame:
@@ -36,12 +37,20 @@ def mean_and_count_by(df: DataFrame, keys: Sequence[str | Column], value: str |
     return df.groupBy(*keys).agg(F.avg(value_col).alias(mean), F.count(F.lit(1)).alias(n))
 
 
+def distinct_with_copies(df: DataFrame, key: str | Column) -> DataFrame:
+    """The distinct rows of ``df`` with their number in ``_copies``.  Equal rows
+    have equal keys, so rows with a key of their own aren't shuffled."""
+    single, others = split_by_repeats(df, key)
+    return single.withColumn("_copies", F.lit(1).cast("long")).unionByName(
+        others.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")))
+
+
 def row_counts(df: DataFrame) -> DataFrame:
     """One row: ``total_rows`` and ``distinct_rows`` (NULLs compare equal).
 
-    Identical rows are first combined per partition, so heavy repetition
-    shrinks before the shuffle.
+    Rows are told apart by a hash first, so only rows whose hash repeats are
+    shuffled and compared whole.
     """
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return (distinct_with_copies(df, F.xxhash64(*df.columns))
             .agg(F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("total_rows"),
                  F.count(F.lit(1)).alias("distinct_rows")))

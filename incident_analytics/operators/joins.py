@@ -1,10 +1,10 @@
-"""Joins against dimension tables, with the broadcast decided by a size check.
+"""Joins against dimension tables and token lists, and splitting off the rows
+whose keys repeat.
 
-A broadcast join avoids shuffling the large side, but every executor must
-hold the small side in memory.  So nothing is broadcast on trust: the small
-side's row count is checked first with ``limit(n + 1).count()``, which stops
-reading after ``n + 1`` rows, and above the limit the join falls back to a
-shuffle join that adaptive execution can re-plan or split for skew.
+A broadcast join avoids shuffling the large side, but every executor must hold
+the small side in memory.  So Spark decides by the size in bytes whether a table
+is broadcast (``spark.sql.autoBroadcastJoinThreshold``), and what this module
+broadcasts or inlines itself has a fixed limit.
 """
 
 from __future__ import annotations
@@ -14,9 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from incident_analytics.config import BROADCAST_ROW_LIMIT, INLINE_SET_LIMIT
+from incident_analytics.config import INLINE_SET_LIMIT
 from incident_analytics.operators.lineage import materialize
 
+#: Places that repeated keys can mark (see ``split_by_repeats``).
+REPEAT_MARKS = 1 << 20
+
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows (bounded scan)."""
@@ -35,11 +38,28 @@ def join_on_key(left: DataFrame, right: DataFrame, key: str | Sequence[str],
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, condition: Column | str | Sequence[str],
-                   how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a fact table to a dimension table, broadcasting the dimension only
-    when its size is proven to be at most ``max_rows`` rows."""
-    small = F.broadcast(dim) if has_at_most(dim, max_rows) else dim
-    return fact.join(small, on=condition, how=how)
+                   how: str = "inner") -> DataFrame:
+    """Join a fact table to a dimension table.  No job runs beforehand: Spark
+    knows the files' size and broadcasts a small dimension; a large one is
+    shuffled, and adaptive execution can re-plan that join or split its skew."""
+    return fact.join(dim, on=condition, how=how)
+
+
+def split_by_repeats(df: DataFrame, *keys: str | Column) -> tuple[DataFrame, DataFrame]:
+    """(rows whose key surely occurs once, all other rows).
+
+    Only keys are shuffled to count them.  Keys that occur more than once mark
+    one of ``REPEAT_MARKS`` hash places, and rows at marked places are the other
+    rows; so what is broadcast has a fixed limit, whatever the number of keys.
+    A few rows with single keys share a marked place.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(REPEAT_MARKS)).alias("_place")
+    marks = F.broadcast(df.groupBy(*[F.col(k) if isinstance(k, str) else k.alias(f"_key{i}") for i, k in enumerate(keys)])
+                        .agg(F.count(F.lit(1)).alias("_rows"), F.first(place).alias("_place"))
+                        .where("_rows > 1").select("_place").distinct())
+    placed = df.select("*", place)
+    return (placed.join(marks, "_place", "left_anti").drop("_place"),
+            placed.join(marks, "_place", "left_semi").drop("_place"))
 
 
 def flag_any_token(df: DataFrame, tokens: Column, lookup: DataFrame, value_col: str,

@@ -6,6 +6,7 @@ HDFS and object stores all work the same way.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -105,7 +106,18 @@ def write_tables(tables: Mapping[str, DataFrame], mode: str = "overwrite",
 
 
 def query_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
-    """Expose DataFrames as temporary views under the given names and run SQL."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    """Run SQL in which each of the given names stands for a DataFrame.
+
+    The statement refers to the tables by name, but no view is left in the
+    session, and a view of the caller's keeps its name and contents.
+    """
+    views = {name: f"_{name}_{uuid.uuid4().hex}" for name in tables}
+    for name, view in views.items():
+        tables[name].createTempView(view)
+    try:
+        # A common table expression hides a view of the same name.
+        named = ", ".join(f"`{name}` AS (SELECT * FROM {view})" for name, view in views.items())
+        return spark.sql(f"WITH {named} SELECT * FROM (\n{sql}\n)" if views else sql)
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)

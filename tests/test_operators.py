@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from incident_analytics.operators import (
     approx_quantiles_by, exact_median_by, flag_any_token, join_dimension,
-    previous_step_value, rate_by, row_counts, semi_join_tokens, top_k_per_group, union_all,
+    previous_step_value, rate_by, row_counts, semi_join_tokens, split_by_repeats, top_k_per_group,
+    union_all,
 )
+from incident_analytics.sources.files import query_views
 from incident_analytics.functions import tokenize
 
 
@@ -40,15 +42,33 @@ def test_semi_join_keeps_each_row_once(spark, token_rows, lookup, max_inline):
     assert sorted(r["id"] for r in out.collect()) == [1, 6, 6, 7]
 
 
-@pytest.mark.parametrize("max_rows", [100, 0])
-def test_join_dimension_same_rows_either_strategy(spark, max_rows):
+@pytest.mark.parametrize("largest", ["10m", "-1"])
+def test_join_dimension_same_rows_either_strategy(spark, largest):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", largest)
     fact = spark.createDataFrame([(1, "a"), (2, "b"), (9, "c"), (None, "d")], "k int, v string")
     dim = spark.createDataFrame([(1, 10.0), (2, 20.0), (2, 21.0)], "p int, x double")
-    out = join_dimension(fact, dim, F.col("k") == F.col("p"), max_rows=max_rows)
+    out = join_dimension(fact, dim, F.col("k") == F.col("p"))
     assert sorted((r["v"], r["x"]) for r in out.collect()) == [("a", 10.0), ("b", 20.0),
                                                                ("b", 21.0)]
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert ("BroadcastHashJoin" in plan) == (max_rows > 0) or "AdaptiveSparkPlan" in plan
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert ("BroadcastHashJoin" in plan) == (largest != "-1")
+
+
+def test_repeated_keys_are_split_off(spark):
+    rows = [(i, "a") for i in range(500)] + [(7, "b"), (None, "c"), (None, "c"), (900, None)]
+    single, others = split_by_repeats(spark.createDataFrame(rows, "k int, v string"), "k")
+    assert single.columns == ["k", "v"]
+    found, rest = [tuple(r) for r in single.collect()], [tuple(r) for r in others.collect()]
+    assert sorted(found + rest, key=str) == sorted(rows, key=str) and len(found) > 490
+    assert {(7, "a"), (7, "b"), (None, "c")} <= set(rest)
+
+
+def test_views_of_the_session_survive_a_query(spark):
+    spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("numbers")
+    found = query_views(spark, "SELECT sum(x) AS total FROM numbers -- all", numbers=spark.range(5).toDF("x"))
+    assert found.collect()[0]["total"] == 10 and spark.table("numbers").count() == 1
+    assert [t.name for t in spark.catalog.listTables() if t.name.startswith("_numbers")] == []
 
 
 def brute_medians(rows):
