@@ -24,14 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from incident_analytics.plans import (
     assaults, closure, counts, export, incidents, income, ingest, mo_codes, patterns,
-    profiles, stations, weapons,
+    profiles, stations, versions, weapons,
 )
 from incident_analytics.schemas import CENSUS, CRIMES_NEW, CRIMES_OLD, INCOME, MO_CODES, STATIONS
 from incident_analytics.sources.files import write_table
 from incident_analytics.streaming import jobs
 
 _MODULES = [assaults, closure, counts, export, incidents, income, ingest, mo_codes, patterns,
-            profiles, stations, weapons, jobs]
+            profiles, stations, versions, weapons, jobs]
 
 
 def analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -111,11 +111,13 @@ def ingest_income_2015(income: DataFrame, out_path: str) -> DataFrame:
     return write_and_read_back(income_frame(income), out_path)
 
 
-def ingest_all(spark: SparkSession, sources: Mapping[str, DataFrame], out_root: str) -> DataFrame:
+def ingest_all(spark: SparkSession, sources: Mapping[str, DataFrame], out_root: str,
+               mode: str = "overwrite") -> DataFrame:
     """Write all five tables under ``out_root`` and report rows per dataset.
 
     ``sources`` maps the six source table names to their rows.  The report
-    counts the written tables, read back from storage.
+    counts the written tables, read back from storage.  ``mode="version"`` keeps
+    the earlier tables in use until the new ones are complete.
     """
     root = out_root.rstrip("/")
     frames = {
@@ -127,7 +129,7 @@ def ingest_all(spark: SparkSession, sources: Mapping[str, DataFrame], out_root:
         "income": income_frame(sources[INCOME]),
     }
     paths = {name: f"{root}/{OUTPUT_NAMES[name]}" for name in frames}
-    write_tables({paths[name]: df for name, df in frames.items()})
+    write_tables({paths[name]: df for name, df in frames.items()}, mode)
     return rows_written({name: read_parquet(spark, paths[name]) for name in frames}, "dataset")
 
 

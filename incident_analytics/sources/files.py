@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from incident_analytics.schemas import CSV_HEADER_NAMES
 from incident_analytics.sources.quoted_csv import quoted_records
+from incident_analytics.sources.versions import current_version, publish_version, read_version
 
 
 def _canonical_header(name: str) -> str:
@@ -73,7 +74,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Scan Parquet, with its stored schema or a declared one."""
+    """Scan Parquet, with its stored schema or a declared one.  Of a table that
+    is published in versions, the version in use is read."""
+    if current_version(spark, path) is not None:
+        return read_version(spark, path)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
 
@@ -82,10 +86,14 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 compression: str = "snappy") -> None:
     """Write unpartitioned Parquet, replacing earlier output by default.
 
-    Spark's file committer stages task output and publishes it only when the
-    job commits, and ``overwrite`` removes what an earlier, possibly stopped,
-    run left behind, so a rerun always leaves exactly one complete copy.
+    With ``overwrite`` Spark removes the earlier output before it writes.  With
+    ``mode="version"`` the table is published as a new version instead: readers
+    (``read_parquet``) always find a complete table, also after a write that
+    stopped half way, and earlier versions are kept (see ``versions``).
     """
+    if mode == "version":
+        publish_version(df, path, compression)
+        return
     df.write.mode(mode).option("compression", compression).parquet(path)
 
 

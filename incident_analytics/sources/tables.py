@@ -17,6 +17,7 @@ from incident_analytics.schemas import (
     INCOME, INCOME_RENAMES, INCOME_SCHEMA, MO_CODES, REPORT_ZIPS, SITES, SOURCE_SCHEMAS,
     STATION_RENAMES, STATION_SCHEMA, STATIONS,
 )
+from incident_analytics.sources.files import read_parquet
 
 
 def source_path(root: str, table: str) -> str:
@@ -85,19 +86,19 @@ def ingested_tables(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
     (code, description) split.
     """
     root = out_root.rstrip("/")
-    incidents = spark.read.parquet(f"{root}/incidents")
+    incidents = read_parquet(spark, f"{root}/incidents")
     crimes = _raw_names(incidents, CRIME_RENAMES, CRIME_COLUMNS + ["source_file"])
-    codes = spark.read.parquet(f"{root}/mo_codes")
+    codes = read_parquet(spark, f"{root}/mo_codes")
     lines = codes.select(
         F.when(F.col("description").isNull(), F.col("code"))
         .otherwise(F.concat(F.col("code"), F.lit(" "), F.col("description"))).alias("value"))
     return {
         "crimes": crimes,
-        STATIONS: _raw_names(spark.read.parquet(f"{root}/police_stations"), STATION_RENAMES,
+        STATIONS: _raw_names(read_parquet(spark, f"{root}/police_stations"), STATION_RENAMES,
                              STATION_SCHEMA.fieldNames()),
         MO_CODES: lines,
-        CENSUS: _raw_names(spark.read.parquet(f"{root}/census"), CENSUS_RENAMES,
+        CENSUS: _raw_names(read_parquet(spark, f"{root}/census"), CENSUS_RENAMES,
                            CENSUS_SCHEMA.fieldNames()),
-        INCOME: _raw_names(spark.read.parquet(f"{root}/income"), INCOME_RENAMES,
+        INCOME: _raw_names(read_parquet(spark, f"{root}/income"), INCOME_RENAMES,
                            INCOME_SCHEMA.fieldNames()),
     }
