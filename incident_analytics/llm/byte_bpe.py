@@ -123,12 +123,20 @@ def text_encoder(definition: str) -> Callable[[pa.Array], Iterator]:
     return encode
 
 
-def id_decoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from packed ids to the bytes they stand for."""
+def id_decoder(definition: str) -> Callable[[np.ndarray], bytes]:
+    """A function from ids to the bytes they stand for."""
     byte_of = {char: b for b, char in enumerate(byte_characters())}
     vocab = json.loads(definition)["model"]["vocab"]
     token = {rank: bytes(byte_of[c] for c in shown) for shown, rank in vocab.items()}
-    return lambda ids: b"".join(map(token.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    tokens = pa.array([token.get(rank) for rank in range(max(token, default=-1) + 1)], pa.large_binary())
+
+    def decode(ids) -> bytes:
+        # Arrow lays the chosen tokens one after the other.
+        chosen = tokens.take(pa.array(ids))
+        data = chosen.buffers()[2]
+        return data.to_pybytes() if data else b""
+
+    return decode
 
 
 def token_offsets(definition: str, text: str) -> list[tuple[int, int, int]]:
@@ -167,18 +175,34 @@ def decode_ids(encoded: DataFrame, definition: str, keep: tuple[str, ...] = ("do
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decode = id_decoder(shared.value)
         for ids in batches:
-            yield pa.array([decode(packed.as_py()) for packed in ids], pa.binary())
+            yield pa.array([decode(np.frombuffer(packed.as_py(), "<u4")) for packed in ids], pa.binary())
 
     return encoded.select(*keep, decoded("token_ids").alias("decoded"))
 
 
+def encode_and_decode(docs: DataFrame, definition: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``keep`` columns, ``token_ids`` and ``decoded`` of every row's whole text,
+    as by ``encode_texts`` and ``decode_ids``, but in one pass and one worker."""
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    kind = pa.struct([("token_ids", pa.binary()), ("decoded", pa.binary())])
+
+    @F.arrow_udf("struct<token_ids: binary, decoded: binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode, decode = text_encoder(shared.value), id_decoder(shared.value)
+        for texts in batches:
+            found = list(encode(texts))
+            yield pa.StructArray.from_arrays([
+                pa.array([ids.tobytes() for ids in found], pa.binary()),
+                pa.array([decode(ids) for ids in found], pa.binary())], fields=list(kind))
+
+    return docs.select(*keep, both("text").alias("_both")).select(*keep, "_both.token_ids", "_both.decoded")
+
+
 def run_token_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document the number of tokens and digests of its ids and of the
     bytes they decode to.  ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     definition = read_definition(spark, f"file://{folder}/{RANK_FILE}")
-    encoded = encode_texts(read_table(spark, root, "documents"), definition)
-    both = decode_ids(encoded, definition, keep=("doc_id", "token_ids"))
-    return both.select(
+    return encode_and_decode(read_table(spark, root, "documents"), definition).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

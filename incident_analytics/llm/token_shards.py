@@ -17,6 +17,7 @@ import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from incident_analytics.llm.byte_bpe import load_tokenizer
+from incident_analytics.llm.byte_bpe import byte_characters, load_tokenizer
 from incident_analytics.llm.tables import open_store, read_table, run_folder
 from incident_analytics.llm.wavelet import RANK_BITS, BitPlane, WaveletMatrix
 from incident_analytics.llm.word_ids import CACHED_WORDS, WordIds
@@ -42,8 +43,6 @@ DOC_SCHEMA = "partition int, part int, place long, doc_id long, start_in_shard l
 
 def shard_bytes(doc_ids: list[int | None], ends, tokens, bits: int) -> Iterator[bytes]:
     """The pieces of a shard file."""
-
-
     head = {"tokens": len(tokens), "docs": len(doc_ids), "bits": bits,
             "no_id": [i for i, doc_id in enumerate(doc_ids) if doc_id is None]}
     yield json.dumps(head).encode() + b"\n"
@@ -58,8 +57,6 @@ class TokenShard:
     """A shard file's contents: ``doc_ids``, ``ends`` and the wavelet matrix
     ``tokens``."""
     def __init__(self, data: bytes):
-
-
         line = data.index(b"\n") + 1
         head = json.loads(data[:line])
         at = line
@@ -85,18 +82,22 @@ class TokenShard:
 
 def text_encoder(definition: str) -> Callable[[pa.Array], Iterator]:
     """A function from an Arrow array of texts to each text's ids in turn, for
-    tokenizers that lower-case, drop white space and never join words across it."""
+    tokenizers that lower-case, drop white space and never join words across it.
+
+    Texts that hold an added token, such as an end marker, are left to the
+    library as a whole."""
     tokenizer = load_tokenizer(definition)
     normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
     model = tokenizer.model
+    shown = str.maketrans(dict(enumerate(byte_characters())))
     known: dict[str, bytes] = {}
 
     def of_piece(piece: str) -> bytes:
         return b"".join([token.id.to_bytes(4, "little") for token in model.tokenize(piece)])
 
     def of_word(word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            return of_piece(word)
+        if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+            return of_piece(word if word.isascii() else word.encode().decode("latin-1").translate(shown))
         word = normalize(word)
         if len(known) > CACHED_WORDS // 4:
             known.clear()
@@ -106,12 +107,21 @@ def text_encoder(definition: str) -> Callable[[pa.Array], Iterator]:
         return b"".join([known[piece] for piece, _ in found])
 
     words = WordIds(of_word)
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def encode(texts: pa.Array) -> Iterator:
-        # Lower case and a closing mark of its own change no ids, and leave
-        # far fewer distinct words.
+        marked = np.zeros(len(texts), bool)
+        for token in added:
+            marked |= pc.match_substring(pc.fill_null(texts, ""), token, ignore_case=True).to_numpy(zero_copy_only=False)
+        for i, ids in enumerate(plain_ids(pc.if_else(pa.array(marked), "", texts) if marked.any() else texts)):
+            yield np.array(tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32) \
+                if marked[i] else ids
+
+    def plain_ids(texts: pa.Array) -> Iterator:
+        # Lower case and closing marks of their own change no ids, and leave far
+        # fewer distinct words.
         texts = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")),
-                                           r"([a-z])([.,])(\s|$)", r"\1 \2\3")
+                                           r"([a-z])([!-&(-/:-@\[-`{-~]+)(\s|$)", r"\1 \2\3")
         return words.of_texts(pc.ascii_split_whitespace(texts))
 
     return encode

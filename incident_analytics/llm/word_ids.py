@@ -2,7 +2,7 @@
 
 Texts come as Arrow lists of words whose ids don't depend on their
 neighbours.  Words repeat a great deal, so ids are looked up by distinct word
-and gathered with numpy.
+and gathered by Arrow.
 """
 
 from __future__ import annotations
@@ -11,9 +11,11 @@ from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
-#: Distinct words whose ids a task keeps at hand; beyond it, it starts afresh.
-CACHED_WORDS = 700_000
+#: Distinct words whose ids a task keeps at hand, about 200 bytes each; beyond
+#: it, those used since the last time that it was full stay for as many more.
+CACHED_WORDS = 250_000
 #: Words gathered at a time, but for longer texts, which stay whole.
 WORDS_AT_ONCE = 500_000
 
@@ -23,15 +25,17 @@ class WordIds:
     def __init__(self, encode: Callable[[str], bytes]):
         self._encode = encode
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _packed(self, words: list[str]) -> list[bytes]:
-        known = self._known
-        if len(known) > CACHED_WORDS:
-            known.clear()
+        if len(self._known) > CACHED_WORDS:
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
         packed = list(map(known.get, words))
         for i, found in enumerate(packed):
             if found is None:
-                packed[i] = known[words[i]] = self._encode(words[i])
+                word = words[i]
+                packed[i] = known[word] = older.get(word) or self._encode(word)
         return packed
 
     def of_texts(self, texts) -> Iterator:
@@ -44,15 +48,11 @@ class WordIds:
             part = texts.slice(start, stop - start)
             words = part.flatten().dictionary_encode()
             packed = self._packed(words.dictionary.to_pylist())
-            ids = np.frombuffer(b"".join(packed), "<u4")
             size = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-            first = np.cumsum(size) - size
-            index = words.indices.to_numpy()
-            sizes = size[index]
-            after = np.concatenate([[0], np.cumsum(sizes)])
-            take = np.repeat(first[index] - after[:-1], sizes)
-            take += np.arange(after[-1])
-            found = ids[take]
+            by_word = pa.LargeListArray.from_arrays(
+                np.concatenate([[0], np.cumsum(size)]), np.frombuffer(b"".join(packed), "<u4"))
+            taken = by_word.take(words.indices)
+            found, after = taken.values.to_numpy(), taken.offsets.to_numpy()
             for a, b in pairwise(after[ends[start:stop + 1] - ends[start]].tolist()):
                 yield found[a:b]
             start = stop

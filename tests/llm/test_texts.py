@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 import xxhash
 from tokenizers import Tokenizer
@@ -47,6 +48,23 @@ def test_the_last_stage_restores_the_texts(spark):
     assert [r.restored for r in found] == [True] * 3 and sum(r.n_tokens > 0 for r in found) == 1
 
 
+def test_encoding_and_decoding_in_one_pass(documents, no_documents):
+    definition = byte_bpe.read_definition(documents.sparkSession, f"{FOLDER}/{byte_bpe.RANK_FILE}")
+    apart = byte_bpe.decode_ids(byte_bpe.encode_texts(documents, definition), definition, keep=("doc_id", "token_ids"))
+    assert by_id(byte_bpe.encode_and_decode(documents, definition)) == by_id(apart)
+    assert byte_bpe.encode_and_decode(no_documents, definition).count() == 0
+
+
+def test_texts_with_markers_are_encoded_as_by_the_library():
+    # Made up for the test: documents that quote a tokenizer's own markers.
+    definition = open(f"{FOLDER}/{token_shards.TOKENIZER_FILE}").read()
+    plain = Tokenizer.from_str(definition)
+    found = ["see <|endoftext|> here", "<|startoftext|>", "A<|ENDOFTEXT|>b <|end", None, "plain text"]
+    ids = [i.tolist() for i in token_shards.text_encoder(definition)(pa.array(found))]
+    assert ids == [plain.encode(text or "", add_special_tokens=False).ids for text in found]
+    assert 49407 in ids[0]
+
+
 def fingerprint(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     hashes = [xxhash.xxh64_intdigest(b" ".join(words[i:i + 4]), 42)
