@@ -43,8 +43,7 @@ def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     definition = byte_bpe.read_definition(
         spark, f"file://{os.environ['TOKENIZER_DIR']}/{byte_bpe.RANK_FILE}")
     kept = ("doc_id", "lang", "source")
-    encoded = byte_bpe.encode_texts(docs, definition, keep=(*kept, "text"))
-    decoded = byte_bpe.decode_ids(encoded, definition, keep=(*kept, "text", "token_ids"))
+    decoded = byte_bpe.encode_and_decode(docs, definition, keep=(*kept, "text"))
     return decoded.select(*kept, "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("restored"))
 
