@@ -29,14 +29,17 @@ from incident_analytics.llm.tables import read_table
 
 #: Pages used for training at most, chosen by a hash of their ids.
 TRAINING_PAGES = 300
-#: Longer pages aren't trained on.
-TRAINING_CHARACTERS = 12_000
+#: Blocks trained on from the beginning and from the end of a longer page, and
+#: characters of a block that are kept for it; more tell the model nothing new.
+TRAINING_BLOCKS, TRAINING_CHARACTERS = 100, 1_024
 
 INLINE_TAGS = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark
 q s samp small span strike strong sub sup time tt u var wbr""".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never text of the page.
 SILENT_TAGS = frozenset("head iframe noscript object script select style svg template textarea".split())
+#: Only in these does a slash at the end of a tag close the element.
+FOREIGN_TAGS = frozenset("svg math".split())
 #: What can stand in a head; anything else ends it, as its end tag is optional.
 HEAD_TAGS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: A new tag of these closes an open one of the same set.
@@ -73,24 +76,32 @@ def leaf_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
-    linked, silent, in_link, at = 0, 0, 0, 0
+    # How often each name and tag is open, so that deep nesting costs no more.
+    open_names: dict[str, int] = {}
+    linked, silent, in_link, foreign, at = 0, 0, 0, 0, 0
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            around = tuple(dict.fromkeys(name for tag, names in stack for name in (f"<{tag}>", *names)))
-            blocks.append(Block(text, around, min(1.0, linked / len(text))))
+            blocks.append(Block(text, tuple(open_names), min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
     def close(tag: str, within: frozenset[str] = frozenset()) -> None:
-        nonlocal silent, in_link
+        nonlocal silent, in_link, foreign
+        if f"<{tag}>" not in open_names:
+            return
         for i in range(len(stack) - 1, -1, -1):
             if stack[i][0] == tag:
-                for name, _ in stack[i:]:
+                for name, names in stack[i:]:
                     silent -= name in SILENT_TAGS
                     in_link -= name == "a"
+                    foreign -= name in FOREIGN_TAGS
+                    for opened in (f"<{name}>", *names):
+                        open_names[opened] -= 1
+                        if not open_names[opened]:
+                            del open_names[opened]
                 del stack[i:]
                 return
             if stack[i][0] in within:
@@ -117,7 +128,7 @@ def leaf_blocks(page: str) -> list[Block]:
             end_block()
         if found[2]:
             close(tag, CONTAINERS if tag not in CONTAINERS else frozenset())
-        elif tag not in VOID_TAGS and not found[4].endswith("/"):
+        elif tag not in VOID_TAGS and not (found[4].endswith("/") and (foreign or tag in FOREIGN_TAGS)):
             for alike in SELF_CLOSING:
                 if tag in alike:
                     for other in alike:
@@ -125,6 +136,9 @@ def leaf_blocks(page: str) -> list[Block]:
             names = tuple(word for m in NAMES.finditer(found[4]) for word in NAME_WORD.findall(
                 html.unescape(m[1] or m[2] or m[3] or "").lower()))
             stack.append((tag, names))
+            for opened in (f"<{tag}>", *names):
+                open_names[opened] = open_names.get(opened, 0) + 1
+            foreign += tag in FOREIGN_TAGS
             silent += tag in SILENT_TAGS
             in_link += tag == "a"
     leave_head(page[at:])
@@ -265,11 +279,25 @@ def main_text(page: str | None, model: BlockModel) -> str:
 
 
 def train_on_pages(pages: DataFrame, rows: int = TRAINING_PAGES) -> BlockModel:
-    """Fit the model to a bounded sample of ``page_id, html``."""
+    """Fit the model to a bounded sample of ``page_id, html``.  Pages of any
+    length are trained on; of very long ones the blocks at both ends."""
+
+    @F.arrow_udf("array<struct<text: string, around: array<string>, linked: double>>")
+    def blocks(pages: pa.Array) -> pa.Array:
+        found = []
+        for page in pages:
+            every = leaf_blocks(page.as_py() or "")
+            if len(every) > 2 * TRAINING_BLOCKS:
+                every = every[:TRAINING_BLOCKS] + every[-TRAINING_BLOCKS:]
+            found.append([{"text": b.text[:TRAINING_CHARACTERS - 1] + b.text[-1], "around": list(b.around), "linked": b.linked}
+                          if len(b.text) > TRAINING_CHARACTERS else b._asdict() | {"around": list(b.around)} for b in every])
+        return pa.array(found, pa.list_(pa.struct([
+            ("text", pa.string()), ("around", pa.list_(pa.string())), ("linked", pa.float64())])))
+
     share = min(1.0, rows / max(1, pages.count()))
     chosen = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < share * 1_000_000)
-    short = chosen.where(F.char_length("html") <= TRAINING_CHARACTERS).select("html")
-    found = [leaf_blocks(row.html) for row in short.limit(2 * rows).collect()]
+    found = [[Block(b.text, tuple(b.around), b.linked) for b in row.blocks]
+             for row in chosen.limit(2 * rows).select(blocks("html").alias("blocks")).collect()]
     return train_blocks(training_pages(found))
 
 

@@ -3,6 +3,9 @@
 import base64
 import gzip
 import hashlib
+import itertools
+import random
+import time
 
 import pytest
 
@@ -57,6 +60,49 @@ def test_main_text_leaves_out_what_surrounds_it(pages):
     assert html_blocks.extract_main_text(pages.limit(0), html_blocks.train_on_pages(pages.limit(0))).count() == 0
 
 
+def test_only_long_pages_are_trained_on(spark):
+    rows = [(i, "http://a.org", PAGE.replace("<article>", "<article>" + f"<p>Long part {i} of it.</p>" * 800) % (i, i))
+            for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = html_blocks.extract_main_text(pages, html_blocks.train_on_pages(pages)).collect()
+    assert all(r.text.count("Long part") == 800 and r.text.endswith("More of it follows here.") for r in found)
+
+
+def test_a_slash_closes_no_html_element():
+    page = '<div class="comments"><div class=x/>Anna</div><p>I drove over it today.</p></div><p>Text</p>'
+    assert ["comments" in block.around for block in html_blocks.leaf_blocks(page)] == [True, True, False]
+    drawn = "<p>a<svg><path d=x/><g/></svg>b<math/>c</p><div/>d"
+    assert [block.text for block in html_blocks.leaf_blocks(drawn)] == ["a", "b", "c", "d"]
+
+
+def test_parsing_time_grows_with_the_page():
+    def seconds(count):
+        start = time.process_time()
+        assert len(html_blocks.leaf_blocks("<div class=a>x</b>" * count)) == count
+        return time.process_time() - start
+
+    seconds(1_000)
+    assert seconds(40_000) < 30 * max(seconds(4_000), 0.01)
+
+
+def test_viterbi_finds_the_best_of_all_labellings():
+    draw = random.Random(8)
+    for _ in range(40):
+        blocks = [html_blocks.Block("x" * draw.randrange(1, 40), (f"n{draw.randrange(3)}",), 0.0)
+                  for _ in range(draw.randrange(1, 8))]
+        names = sorted({name for block in blocks for name in html_blocks.block_features(block)})
+        model = html_blocks.BlockModel({name: draw.uniform(-1, 1) for name in names},
+                                       tuple((draw.uniform(-2, 2), draw.uniform(-2, 2)) for _ in range(2)))
+
+        def score(labels):
+            own = sum(model.weights[name] for block, label in zip(blocks, labels) if label
+                      for name in html_blocks.block_features(block))
+            return own + sum(model.moves[a][b] for a, b in itertools.pairwise(labels))
+
+        best = max(itertools.product((0, 1), repeat=len(blocks)), key=score)
+        assert score(html_blocks.label_blocks(blocks, model)) == pytest.approx(score(best))
+
+
 def test_a_head_ends_without_its_end_tag():
     head = "<html><head><meta charset=utf-8><title>T</title><style>p{}</style><template><p>no</p></template>\n"
     for body in ("<body><p>Some text</p>", "<p>Some text</p></body>", "Some <b>text</b>", "Some text",
