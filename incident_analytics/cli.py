@@ -23,14 +23,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from incident_analytics.plans import (
-    assaults, closure, counts, export, incidents, income, ingest, mo_codes, patterns,
+    assaults, closure, comparisons, counts, export, incidents, income, ingest, mo_codes, patterns,
     profiles, stations, versions, weapons,
 )
 from incident_analytics.schemas import CENSUS, CRIMES_NEW, CRIMES_OLD, INCOME, MO_CODES, STATIONS
 from incident_analytics.sources.files import write_table
 from incident_analytics.streaming import jobs
 
-_MODULES = [assaults, closure, counts, export, incidents, income, ingest, mo_codes, patterns,
+_MODULES = [assaults, closure, comparisons, counts, export, incidents, income, ingest, mo_codes, patterns,
             profiles, stations, versions, weapons, jobs]
 
 
