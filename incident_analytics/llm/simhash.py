@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from incident_analytics.llm.components import connected_components
 from incident_analytics.llm.tables import ensure_checkpoints, read_table
+from incident_analytics.operators.components import connected_components
+from incident_analytics.operators.joins import join_frequent
 from incident_analytics.operators.lineage import materialize
 
 SHINGLE_WORDS = 4
@@ -122,7 +123,9 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
         F.struct(F.lit(i).cast("short").alias("blocks"),
                  F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bits"))
         for i, mask in enumerate(block_masks(max_distance))]))
-    keyed = prints.select("fingerprint", keys.alias("key")).select("fingerprint", "key.*")
+    # Each fingerprint becomes dozens of rows, so they are dealt to all cores first.
+    spread = prints.select("fingerprint").repartition(4 * prints.sparkSession.sparkContext.defaultParallelism, "fingerprint")
+    keyed = spread.select("fingerprint", keys.alias("key")).select("fingerprint", "key.*")
     shared = keyed.groupBy("blocks", "bits").count().where("count > 1")
     parts = F.ceil(F.col("count") / BUCKET_PART)
     part = F.pmod(F.xxhash64("fingerprint"), parts)
@@ -144,12 +147,13 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
 
 
 def rooted_fingerprints(marked: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``fingerprint, first_id, root`` of each distinct fingerprint of ``id,
-    fingerprint``: its least id, and the fingerprint that names its group."""
-    prints = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
+    """``fingerprint, first_id, copies, root`` of each distinct fingerprint of
+    ``id, fingerprint``: its least id, how many rows have it, and the fingerprint
+    that names its group."""
+    prints = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     roots = connected_components(near_links(prints, max_distance))
     return prints.join(roots, prints.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+        "fingerprint", "first_id", "copies", F.coalesce("root", "fingerprint").alias("root"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -168,9 +172,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                                      fingerprint_column(F.col(text_col), shingle_words)
                                      .alias("fingerprint")))
     rooted = rooted_fingerprints(marked, max_distance)
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(least, "root").select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select(
+    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("size"))
+    groups = join_frequent(rooted, least, ["root"], "size").select("fingerprint", "component_id", "copies")
+    return join_frequent(marked, groups, ["fingerprint"], "copies").select(
         F.col("id").alias(id_col),
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 

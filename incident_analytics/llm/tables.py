@@ -5,13 +5,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from incident_analytics.config import checkpoint_root
 
-#: Keys whose rows aren't shuffled by ``join_frequent``.
-FREQUENT_KEYS = 10_000
-
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The Parquet dataset ``<root>/<table>.parquet``."""
@@ -44,18 +40,6 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def join_frequent(rows: DataFrame, table: DataFrame, keys: list[str], frequency: str) -> DataFrame:
-    """``rows`` joined to ``table``, which has one short row per key.
-
-    However many rows share a key, they don't meet in one task: the
-    ``FREQUENT_KEYS`` keys of greatest ``frequency`` are broadcast, and only the
-    rows of the other keys are shuffled.  ``rows`` is read twice.
-    """
-    frequent = table.orderBy(F.desc(frequency), *keys).limit(FREQUENT_KEYS)
-    others = rows.join(F.broadcast(frequent.select(*keys)), keys, "left_anti")
-    return rows.join(F.broadcast(frequent), keys).unionByName(others.join(table, keys))
-
-
 def open_store(uri: str):
     """(file system, path) of a URI, for reading and writing binary files in
     tasks; works for shared folders and for object stores alike."""
