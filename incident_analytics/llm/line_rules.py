@@ -5,11 +5,13 @@ on single documents, lines that many documents of one host share (menus,
 licences, notices) are removed, and documents that consist mostly of such
 lines are rejected.
 
-Copies of a document must not turn its lines into shared ones.  So equal texts
-count once, and the texts that have a line are taken in the order of their
-hashes: one counts if enough of its word triples occur in none before it.
-Edited copies bring few new triples; documents that have a menu or a notice in
-common bring their own text.
+A line is shared if enough distinct documents of a host have it.  Copies must
+not turn a document's lines into shared ones: equal texts count once, and
+edited copies are told by the text outside their frequent lines.  Of the
+documents that have a line, in the order of their text hashes, one counts if
+most word triples of its other text occur in none before it.  Where copies
+differ by single words, most triples of a changed line are still the old ones;
+pages that only have a menu in common bring text of their own, however short.
 """
 
 from __future__ import annotations
@@ -23,12 +25,17 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = "[#*$%&|<>]"
 
-#: A line is shared if so many unrelated documents of a host have it.
+BLANKS = " \t\n\x0b\x0c\r"
+
+#: A line is shared if so many distinct documents of a host have it.
 LINE_DOCUMENTS = 20
-#: Word triples by which texts are compared: those with the least hashes.
-SAMPLED_TRIPLES = 32
-#: An unrelated document has at least this share of triples of its own.
-MIN_OWN_SHARE = 0.2
+#: Word triples by which lines and texts are compared: those with the least
+#: hashes.  A changed word changes three triples, too few to renew a line.
+LINE_TRIPLES = 8
+TEXT_TRIPLES = 32
+#: Outside frequent lines, a document that is no edited copy has at least this
+#: share of triples of its own.
+MIN_OWN_SHARE = 0.7
 #: Documents keep at least this share of their words' characters, or they are rejected.
 MIN_KEPT_SHARE = 0.2
 
@@ -43,9 +50,13 @@ def lines_with_words(text: Column) -> Column:
                     lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
 
+def plain_line(line: Column) -> Column:
+    """A line in lower case without ASCII white space around it."""
+    return F.lower(F.trim(line, F.lit(BLANKS)))
+
+
 def line_hash(line: Column) -> Column:
-    """Of a line in lower case without blanks around it."""
-    return F.xxhash64(F.lower(F.trim(line)))
+    return F.xxhash64(plain_line(line))
 
 
 def sorted_windows(found: Column, size: int = 3) -> Column:
@@ -93,40 +104,47 @@ def text_statistics(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Dat
 
 def word_characters(line: Column) -> Column:
     """How many characters of a line aren't ASCII white space."""
-    return F.char_length(F.translate(line, " \t\n\x0b\x0c\r", ""))
+    return F.char_length(F.translate(line, BLANKS, ""))
 
 
-def sampled_triples(docs: DataFrame) -> DataFrame:
-    """``text_hash, triples`` of each distinct text: the least hashes of three
-    words in a row, in lower case.  The last words of a text stand alone."""
-    found = docs.select(F.xxhash64("text").alias("text_hash"), words(F.lower("text")).alias("words"))
-    triples = F.transform("words", lambda word, i: F.xxhash64(
-        word, F.get("words", i + 1), F.get("words", i + 2)))
-    return found.select("text_hash", F.slice(F.sort_array(F.array_distinct(triples)), 1, SAMPLED_TRIPLES)
-                        .alias("triples")).distinct()
+def least(hashes: Column, count: int) -> Column:
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, count)
+
+
+def lines_of_texts(docs: DataFrame, host_col: str = "source") -> DataFrame:
+    """``host, text_hash, line, triples``: each distinct line of each distinct
+    text of a host, with the least hashes of three words in a row."""
+    lines = F.array_distinct(F.transform(lines_with_words(F.col("text")), plain_line))
+    found = docs.select(F.col(host_col).alias("host"), F.xxhash64("text").alias("text_hash"),
+                        F.explode(lines).alias("plain"))
+    found = found.select("host", "text_hash", F.xxhash64("plain").alias("line"), words(F.col("plain")).alias("words"))
+    # The last two words of a line begin shorter windows, so every line has some.
+    triples = F.transform("words", lambda word, i: F.hash(word, F.get("words", i + 1), F.get("words", i + 2)))
+    return found.select("host", "text_hash", "line", least(triples, LINE_TRIPLES).alias("triples")).distinct()
 
 
 def shared_lines(docs: DataFrame, host_col: str = "source") -> DataFrame:
     """``host, line``: hashes of the lines that at least ``LINE_DOCUMENTS``
-    unrelated documents of a host share."""
-    hashes = F.array_distinct(F.transform(lines_with_words(F.col("text")), line_hash))
-    found = docs.select(F.col(host_col).alias("host"), F.xxhash64("text").alias("text_hash"),
-                        F.explode(hashes).alias("line")).distinct()
+    distinct documents of a host share, edited copies counted once."""
+    found = lines_of_texts(docs, host_col)
     frequent = found.groupBy("host", "line").count().where(F.col("count") >= LINE_DOCUMENTS).select(
         F.col("host").alias("_host"), F.col("line").alias("_line"))
-    held = found.join(frequent, (F.col("line") == F.col("_line"))
-                      & F.col("host").eqNullSafe(F.col("_host")), "left_semi")
-    # For a plain explode Catalyst would test the size of the triples below the
-    # stored words and split the text once per word.
-    triples = held.join(sampled_triples(docs), "text_hash").select(
-        "host", "line", "text_hash", F.size("triples").alias("sampled"),
+    marked = found.join(frequent, (F.col("line") == F.col("_line"))
+                        & F.col("host").eqNullSafe(F.col("_host")), "left")
+    texts = marked.groupBy("host", "text_hash").agg(
+        F.collect_list("_line").alias("lines"),
+        F.flatten(F.collect_list(F.when(F.col("_line").isNull(), F.col("triples")))).alias("triples"))
+    texts = texts.where(F.size("lines") > 0).select(
+        "host", "text_hash", "lines", least(F.col("triples"), TEXT_TRIPLES).alias("triples"))
+    held = texts.select("host", "text_hash", "triples", F.explode("lines").alias("line")).select(
+        "host", "line", "text_hash", F.size("triples").alias("n_triples"),
         F.explode_outer("triples").alias("triple"))
-    firsts = triples.groupBy("host", "line", "triple").agg(
-        F.min_by("sampled", "text_hash").alias("sampled"), F.min("text_hash").alias("text_hash"))
+    firsts = held.groupBy("host", "line", "triple").agg(
+        F.min_by("n_triples", "text_hash").alias("n_triples"), F.min("text_hash").alias("text_hash"))
     own = firsts.groupBy("host", "line", "text_hash").agg(F.count("*").alias("own"),
-                                                          F.max("sampled").alias("sampled"))
-    unrelated = own.where(F.col("own") >= MIN_OWN_SHARE * F.col("sampled")).groupBy("host", "line").count()
-    return unrelated.where(F.col("count") >= LINE_DOCUMENTS).select("host", "line")
+                                                          F.max("n_triples").alias("n_triples"))
+    counted = own.where(F.col("own") >= MIN_OWN_SHARE * F.col("n_triples")).groupBy("host", "line").count()
+    return counted.where(F.col("count") >= LINE_DOCUMENTS).select("host", "line")
 
 
 def removed_lines(docs: DataFrame, host_col: str = "source") -> DataFrame:

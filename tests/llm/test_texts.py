@@ -184,6 +184,46 @@ def test_long_menus_and_lines_beside_many_copies_are_shared(spark):
     assert all(kept[i] == text for i, text, source in rows if source == "edits")
 
 
+def plain_verdicts(rows):
+    """``kept`` of (id, text, host) rows without edited copies: lines that 20
+    distinct texts of a host have go, with them texts that lose over 80%."""
+    plain = lambda line: line.strip(" \t\v\f\r").lower()
+    holders = collections.defaultdict(set)
+    for _, text, host in rows:
+        for line in (text or "").split("\n"):
+            holders[host, plain(line)].add(text)
+    size = lambda text: len(re.sub(r"[\x20\x09-\x0D]", "", text))
+    lost = {i: sum(size(line) for line in (text or "").split("\n") if len(holders[host, plain(line)]) >= 20)
+            for i, text, host in rows}
+    return {i: not plain_statistics(text)[-1] and lost[i] <= 0.8 * size(text or "") for i, text, _ in rows}
+
+
+def test_thin_pages_under_a_long_menu_are_rejected(spark):
+    menu = "\n".join(prose(5000 + i, 20).replace("\n", " ").strip() for i in range(10))
+    own = lambda i, n: prose(6000 + i, n).replace("\n", " ")
+    rows = [(i, f"{menu}\n{own(i, 20)}", "thin") for i in range(200)]
+    rows += [(1000 + i, f"{menu}\n{own(i, 80)}", "full") for i in range(200)]
+    rows += [(2000 + i, f"{menu}\n{own(i, 20)}", None) for i in range(19)]
+    rows += [(3000 + i, "\r\n".join([menu.replace("\n", "\t\n"), own(i, 20)]), None if i % 2 else "other")
+             for i in range(60)]
+    rows += [(4000, None, "thin"), (4001, "", "thin"), (4002, menu, "thin"), (4003, own(1, 60), "thin")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r.doc_id: r.kept for r in line_rules.judge_documents(docs).collect()}
+    assert kept == plain_verdicts(rows)
+    assert not any(kept[i] for i in range(200)) and all(kept[1000 + i] for i in range(200))
+
+
+def test_edited_copies_keep_the_lines_they_have_in_common(spark):
+    original = prose(7000, 180).split(" ")
+    rows = []
+    for i in range(400):
+        edited, at = list(original), i % len(original)
+        edited[at] = f"edit{i}" + "\n" * edited[at].count("\n")
+        rows.append((i, " ".join(edited), "a"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in line_rules.keep_good_documents(docs).collect()} == {i: t for i, t, _ in rows}
+
+
 def test_documents_are_rejected_by_the_words_they_lose(spark):
     notice, padded = " ".join(f"w{i}" for i in range(100)), "home" + " " * 5000 + "about"
     quarter = " ".join(f"own{i:03}" for i in range(16))
