@@ -5,13 +5,20 @@ task indexes its documents shard by shard with an FM-index and searches all
 phrases in it.  Words that no item has can't be part of a match: they part the
 text, and only stretches long enough for a phrase are indexed.  Overlapping
 matches are merged into spans.
+
+The phrases of a benchmark are stored in parts of bounded size in the shared
+folder.  Tasks load one part after the other, so a benchmark of any size can
+be searched, and none of it passes through the driver.
 """
 
 from __future__ import annotations
 
 import hashlib
+import pickle
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_analytics.llm.fm_index import FMIndex
-from incident_analytics.llm.tables import read_table
+from incident_analytics.llm.tables import open_store, read_table, run_folder
 
 WINDOW_WORDS = 10
 #: Words that a shard's index holds at most, but for a longer document.
 SHARD_WORDS = 1 << 20
-#: A benchmark travels to every task, so its size is checked.
-MAX_BENCHMARK_BYTES = 256 << 20
+#: Benchmark text whose phrases a task holds at a time.
+PART_BYTES = 8 << 20
+#: Longer items are cut into overlapping pieces, so that parts are even.
+PIECE_WORDS = 10_000
 
 #: ASCII letters in lower case, digits and all bytes of other characters;
 #: every other byte parts words.
@@ -146,13 +155,57 @@ def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
     return b"".join([*kept, plain[at:]]).decode()
 
 
-def shared_phrases(benchmark: DataFrame, window: int):
-    """The phrases of ``item_id, text`` as a broadcast of checked size."""
-    size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"benchmark texts take {size} bytes; search at most {MAX_BENCHMARK_BYTES} at a time")
-    items = [tuple(row) for row in benchmark.select("item_id", "text").collect()]
-    return benchmark.sparkSession.sparkContext.broadcast(tuple(benchmark_phrases(items, window)))
+def item_pieces(text: str | None, window: int) -> Iterator[str]:
+    """Texts that together have the phrases of ``text``, and no others."""
+    words = words_of(text)
+    for at in range(0, max(1, len(words) - window + 1), PIECE_WORDS):
+        yield b" ".join(words[at:at + PIECE_WORDS + window - 1]).decode()
+
+
+def stored_phrases(benchmark: DataFrame, window: int) -> list[str]:
+    """Files with the phrases of ``item_id, text``, one for each part."""
+    size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).cast("long")).first()[0]
+    folder = run_folder(benchmark.sparkSession, "phrases")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item_id, text in zip(batch["item_id"].to_pylist(), batch["text"].to_pylist()):
+                pieces = list(item_pieces(text, window))
+                yield pa.RecordBatch.from_arrays([pa.array([item_id] * len(pieces), pa.string()), pa.array(
+                    pieces, pa.string())], ["item_id", "text"])
+
+    def store(part: pa.Table) -> pa.Table:
+        items = list(zip(part["item_id"].to_pylist(), part["text"].to_pylist()))
+        # A repeated task writes a file of its own.
+        file = f"{folder}/{uuid.uuid4().hex}"
+        system, path = open_store(file)
+        system.create_dir(path.rpartition("/")[0], recursive=True)
+        with system.open_output_stream(path) as out:
+            out.write(pickle.dumps(tuple(benchmark_phrases(items, window))))
+        return pa.table({"file": [file]})
+
+    pieces = benchmark.select(F.col("item_id").cast("string"), "text").mapInArrow(
+        cut, "item_id string, text string").where("text != ''").distinct()
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(size // PART_BYTES + 1))
+    return [row.file for row in pieces.groupBy(part.alias("part")).applyInArrow(store, "file string").collect()]
+
+
+@lru_cache(maxsize=1)
+def load_phrases(file: str) -> Phrases:
+    system, path = open_store(file)
+    with system.open_input_stream(path) as stored:
+        return Phrases(*pickle.loads(stored.read()))
+
+
+def search_parts(texts: list[str | None], files: list[str]) -> list[Match]:
+    """The match of every text with the phrases of all parts."""
+    if not files:
+        return list(search_texts(texts, Phrases({}, {}, {})))
+    found = list(search_texts(texts, load_phrases(files[0])))
+    for file in files[1:]:
+        found = [Match(a.n_words, merged(a.spans + b.spans), sorted({*a.items, *b.items}))
+                 for a, b in zip(found, search_texts(texts, load_phrases(file)))]
+    return found
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -164,12 +217,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     Null and empty texts have no words, and an empty benchmark matches
     nothing.  Repeated rows are searched one by one.
     """
-    shared = shared_phrases(benchmark, window)
+    files = stored_phrases(benchmark, window)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrases = Phrases(*shared.value)
         for batch in batches:
-            matches = list(search_texts(batch["text"].to_pylist(), phrases))
+            matches = search_parts(batch["text"].to_pylist(), files)
             hit = [sum(end - start for start, end in m.spans) for m in matches]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array([m.n_words for m in matches], pa.int64()),
@@ -186,15 +238,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 def clean_text(text, benchmark: DataFrame, window: int = WINDOW_WORDS):
     """A text column without the passages it shares with the benchmark; null
     stays null."""
-    shared = shared_phrases(benchmark, window)
+    files = stored_phrases(benchmark, window)
 
     @F.arrow_udf("string")
     def cleaned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        phrases = Phrases(*shared.value)
         for batch in batches:
             texts = batch.to_pylist()
             yield pa.array([without_spans(text, match.spans) if match.spans else text
-                            for text, match in zip(texts, search_texts(texts, phrases))], pa.string())
+                            for text, match in zip(texts, search_parts(texts, files))], pa.string())
 
     return cleaned(text)
 

@@ -136,6 +136,22 @@ def test_benchmark_phrases_equal_plain_search(spark, documents, texts, no_docume
     assert not any(m[-1] for m in by_id(decontaminate.benchmark_matches(documents, benchmark.limit(0))).values())
 
 
+def test_a_benchmark_searched_in_parts_gives_the_same(spark, documents, texts, monkeypatch):
+    found = texts[6][1].split()
+    items = [(i, " ".join(found[9 * i:9 * i + 25])) for i in range(60)]
+    items += [(100, " ".join(found[3000:3400])), (None, prose(3, 60)), (101, None), (102, "one"), (102, "one")]
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    assert len(decontaminate.stored_phrases(benchmark, 10)) == 1
+    whole = by_id(decontaminate.benchmark_matches(documents, benchmark))
+    cleaned = by_id(decontaminate.remove_passages(documents, benchmark))
+    assert whole[6][2] == 61 and whole[3][-1]
+    monkeypatch.setattr(decontaminate, "PART_BYTES", 2_000)
+    monkeypatch.setattr(decontaminate, "PIECE_WORDS", 7)
+    assert len(decontaminate.stored_phrases(benchmark, 10)) > 3
+    assert by_id(decontaminate.benchmark_matches(documents, benchmark)) == whole
+    assert by_id(decontaminate.remove_passages(documents, benchmark)) == cleaned
+
+
 def plain_statistics(text):
     found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = collections.Counter(zip(found, found[1:], found[2:]))
