@@ -24,8 +24,8 @@ from incident_analytics.llm.rule_ensemble import training_sample
 from incident_analytics.llm.tables import read_table
 
 TRAINING_ROWS = 20_000
-#: Words that the model weighs, and in how many toxic texts each must occur.
-VOCABULARY, MIN_TOXIC_TEXTS = 2_000, 3
+#: In how many toxic texts of the sample a word must occur to be weighed.
+MIN_TOXIC_TEXTS = 3
 #: A toxic text with at least so many distinct marked words has grade 2.
 MUCH_WORDS = 4
 #: Expected severity from which a text counts as toxic.
@@ -84,8 +84,8 @@ def train_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     """Learn from ``doc_id, text`` and ``doc_id, toxic`` (1 toxic, 0 not).
 
     Spark counts in how many toxic and other texts each word occurs; only
-    words that occur mostly in toxic texts, at most ``VOCABULARY``, reach the
-    driver, with one short row per labelled text.  Rows with a null id or
+    words that occur mostly in toxic texts reach the driver, with one short row
+    per text of the sample.  Rows with a null id or
     label are ignored; without toxic texts nothing is toxic.
     """
     labels = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
@@ -101,12 +101,14 @@ def train_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
         F.count("*").alias("texts"), F.sum("toxic").alias("toxic_texts")).where(
         (F.col("toxic_texts") >= MIN_TOXIC_TEXTS)
         & (ratio > 3 * (n_toxic + 0.5) / (totals[0] - n_toxic + 0.5)))
-    words = [row.word for row in marked.orderBy(F.desc("toxic_texts"), "word").limit(VOCABULARY).collect()]
+    words = [row.word for row in marked.select("word").orderBy("word").collect()]
     if not words:
         texts.unpersist()
         return SeverityModel({}, (10.0, 11.0))
     place = {w: i for i, w in enumerate(words)}
-    rows = texts.select("toxic", F.array_intersect("words", F.lit(words)).alias("words")).collect()
+    held = texts.select("row", "toxic", F.explode_outer("words").alias("found")).join(
+        marked.select("word"), F.col("found") == F.col("word"), "left")
+    rows = held.groupBy("row", "toxic").agg(F.sort_array(F.collect_list("word")).alias("words")).orderBy("row").collect()
     texts.unpersist()
     present = [[place[w] for w in row.words] for row in rows]
     strong = {i for i, count in enumerate(np.bincount(

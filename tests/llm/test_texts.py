@@ -271,6 +271,32 @@ def test_token_shards_read_back(documents, texts, no_documents, tmp_path):
     assert token_shards.read_shards(empty).count() == 0
 
 
+def test_severity_is_learned_from_any_number_of_words(spark):
+    # Made-up insults: 2,600 different words, each in four toxic texts.
+    insults = [f"slur{i}" for i in range(2_600)]
+    rows = [(i, prose(i, 30) + " " + " ".join(insults[i % 130 * 20:i % 130 * 20 + 20]), 1) for i in range(520)]
+    rows += [(1000 + i, prose(1000 + i, 30), 0) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_severity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert {word.encode() for word in insults} <= set(model.weights)
+    assert {r.doc_id: int(r.toxic) for r in toxicity.severity_of(docs, model).collect()} == {i: t for i, _, t in rows}
+
+
+def test_ordinal_fit_is_the_most_likely_one():
+    rows, grades = [[], [0], [0, 1], [1], [], [0], [1, 2], [2]] * 5, [0, 0, 1, 1, 0, 1, 2, 2] * 5
+    weights, cuts = toxicity.fit_ordinal(rows, grades, 3)
+
+    def loss(values):
+        edges = [-np.inf, *values[3:], np.inf]
+        below = lambda edge, scale: 1 / (1 + np.exp(scale - edge))
+        scales = [sum(values[f] for f in row) for row in rows]
+        return -sum(np.log(below(edges[g + 1], s) - below(edges[g], s)) for g, s in zip(grades, scales)) / len(
+            rows) + 0.01 * np.dot(values[:3], values[:3]) / len(rows)
+
+    best = np.array([*weights, *cuts])
+    assert all(loss(best + step) >= loss(best) - 1e-5 for k in range(5) for step in 0.1 * np.array([1, -1])[:, None] * np.eye(5)[k])
+
+
 def test_learned_scores_on_held_out_rows(spark):
     # Made-up labels: shouted texts are bad, insults are toxic.
     rows = [(i, prose(i, 80).upper() if i % 3 == 0 else prose(i, 80) + " you idiot clown" * (i % 5 == 0))
