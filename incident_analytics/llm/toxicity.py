@@ -106,16 +106,17 @@ def train_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
         texts.unpersist()
         return SeverityModel({}, (10.0, 11.0))
     place = {w: i for i, w in enumerate(words)}
-    held = texts.select("row", "toxic", F.explode_outer("words").alias("found")).join(
-        marked.select("word"), F.col("found") == F.col("word"), "left")
-    rows = held.groupBy("row", "toxic").agg(F.sort_array(F.collect_list("word")).alias("words")).orderBy("row").collect()
+    held = texts.select("row", F.explode("words").alias("word")).join(marked.select("word"), "word")
+    found = {row.row: row.words for row in held.groupBy("row").agg(
+        F.sort_array(F.collect_list("word")).alias("words")).collect()}
+    rows = texts.select("row", "toxic").orderBy("row").collect()
     texts.unpersist()
-    present = [[place[w] for w in row.words] for row in rows]
+    present = [[place[w] for w in found.get(row.row, ())] for row in rows]
     strong = {i for i, count in enumerate(np.bincount(
-        [i for row, found in zip(rows, present) if row.toxic for i in found], minlength=len(words)))
+        [i for row, held in zip(rows, present) if row.toxic for i in held], minlength=len(words)))
         if count >= 0.05 * n_toxic}
-    grades = [0 if not row.toxic else 1 + (len(strong & set(found)) >= MUCH_WORDS)
-              for row, found in zip(rows, present)]
+    grades = [0 if not row.toxic else 1 + (len(strong & set(held)) >= MUCH_WORDS)
+              for row, held in zip(rows, present)]
     weights, thresholds = fit_ordinal(present, grades, len(words))
     return SeverityModel({w.encode(): float(x) for w, x in zip(words, weights)}, thresholds)
 
