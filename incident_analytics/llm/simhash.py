@@ -129,7 +129,8 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
     shared = keyed.groupBy("blocks", "bits").count().where("count > 1")
     parts = F.ceil(F.col("count") / BUCKET_PART)
     part = F.pmod(F.xxhash64("fingerprint"), parts)
-    met = keyed.join(shared, ["blocks", "bits"]).select(
+    # Spark takes either side for as small as the fingerprints, so it would broadcast the dozens of rows of each.
+    met = keyed.join(shared.hint("merge"), ["blocks", "bits"]).select(
         "blocks", "bits", "fingerprint", part.alias("part"),
         F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
     buckets = met.groupBy("blocks", "bits", F.least("part", "other").alias("low"),

@@ -105,6 +105,12 @@ def test_large_buckets_are_split_without_losing_links(spark, monkeypatch):
     assert len(set(root.values())) == 3
 
 
+def test_rows_made_from_fingerprints_are_not_broadcast(spark):
+    links = simhash.near_links(spark.range(9).withColumnRenamed("id", "fingerprint"))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    assert len(links.collect()) > 0
+
+
 def test_benchmark_phrases_equal_plain_search(spark, documents, texts, no_documents):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(
         {c: c + 32 for c in range(65, 91)}))
