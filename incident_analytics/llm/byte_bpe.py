@@ -12,6 +12,7 @@ import base64
 import json
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ from incident_analytics.llm.word_ids import CACHED_WORDS, WordIds
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: Bytes of text that a task works on at a time, but for longer texts, which
+#: stay whole.  Words, ids and decoded bytes take many times that memory.
+TEXT_AT_ONCE = 1 << 20
 
 
 def byte_characters() -> list[str]:
@@ -152,6 +156,16 @@ def read_definition(spark: SparkSession, path: str) -> str:
     return tokenizer_json(spark.read.text(path, wholetext=True).first()[0])
 
 
+def text_parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in slices of about ``TEXT_AT_ONCE`` bytes."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = before = 0
+    while start < len(texts):
+        stop = max(start + 1, int(np.searchsorted(ends, before + TEXT_AT_ONCE, "right")))
+        yield texts.slice(start, stop - start)
+        start, before = stop, int(ends[stop - 1])
+
+
 def encode_texts(docs: DataFrame, definition: str, text_col: str = "text",
                  keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` columns and ``token_ids`` (binary, little-endian unsigned
@@ -161,7 +175,7 @@ def encode_texts(docs: DataFrame, definition: str, text_col: str = "text",
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = text_encoder(shared.value)
-        for texts in batches:
+        for texts in chain.from_iterable(map(text_parts, batches)):
             yield pa.array([found.tobytes() for found in encode(texts)], pa.binary())
 
     return docs.select(*keep, ids(F.col(text_col)).alias("token_ids"))
@@ -189,7 +203,7 @@ def encode_and_decode(docs: DataFrame, definition: str, keep: tuple[str, ...] =
     @F.arrow_udf("struct<token_ids: binary, decoded: binary>")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode, decode = text_encoder(shared.value), id_decoder(shared.value)
-        for texts in batches:
+        for texts in chain.from_iterable(map(text_parts, batches)):
             found = list(encode(texts))
             yield pa.StructArray.from_arrays([
                 pa.array([ids.tobytes() for ids in found], pa.binary()),

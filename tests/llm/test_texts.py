@@ -55,6 +55,14 @@ def test_encoding_and_decoding_in_one_pass(documents, no_documents):
     assert byte_bpe.encode_and_decode(no_documents, definition).count() == 0
 
 
+def test_texts_are_encoded_a_few_at_a_time(texts, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "TEXT_AT_ONCE", 3000)
+    column = pa.array([text for _, text in texts], pa.string())
+    parts = list(byte_bpe.text_parts(column))
+    assert pa.concat_arrays(parts).equals(column) and len(parts) > 5
+    assert all(len(part) == 1 or sum(len((t or "").encode()) for t in part.to_pylist()) <= 3000 for part in parts)
+
+
 def test_texts_with_markers_are_encoded_as_by_the_library():
     # Made up for the test: documents that quote a tokenizer's own markers.
     definition = open(f"{FOLDER}/{token_shards.TOKENIZER_FILE}").read()
