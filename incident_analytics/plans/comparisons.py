@@ -5,17 +5,20 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incident_analytics.functions import (
-    haversine_km, is_closed, parse_report_date, point_filter, report_year, tokenize,
+    is_closed, parse_report_date, point_filter, report_year, tokenize,
 )
 from incident_analytics.operators import count_by
 from incident_analytics.operators.components import connected_components
-from incident_analytics.operators.nearby import cube_of, cubes_within
+from incident_analytics.operators.joins import join_frequent
+from incident_analytics.operators.nearby import cubes_within
+from incident_analytics.operators.report_links import link_reports
 from incident_analytics.plans.incidents import latest_report_versions
 from incident_analytics.plans.income import incident_rates_by_zip
 from incident_analytics.sources.tables import (
@@ -107,42 +110,38 @@ def linked_crime_series(crimes: DataFrame, within_km: float = 2.0, within_days:
     named by its least report number.  ``crimes`` has ``source_file``; the
     current version of each report counts.
 
-    Reports with two codes in common meet in cells of space and time so small
-    that all in a cell are linked: each is tied to one of them, not to all.  Only
-    distinct places and days of neighbouring cells are compared.
+    Reports are shuffled whole, to blocks of space and time in which every two
+    near ones meet.  Each block links its own; reports in several blocks tie
+    the parts of a series together.
     """
     codes = F.sort_array(F.array_distinct(tokenize("mocodes")))
-    reports = latest_report_versions(crimes).where(F.col("crm_cd").isNotNull() & point_filter("lat", "lon")).select(
-        "dr_no", "crm_cd", "lat", "lon", F.unix_date(parse_report_date("date_occ")).alias("day"), codes.alias("codes")).where(
+    day, crime = F.unix_date(parse_report_date("date_occ")), F.col("crm_cd")
+    infinite = float("inf")
+    reports = latest_report_versions(crimes).where(
+        F.col("dr_no").isNotNull() & crime.isNotNull() & point_filter("lat", "lon")
+        & (F.col("lat") < infinite) & (F.col("lon") > -infinite)).select(
+        "dr_no", "crm_cd", "lat", "lon", day.alias("day"), codes.alias("codes")).where(
         F.col("day").isNotNull() & (F.size("codes") >= 2))
-    # Straight lines are shorter than arcs, so cells stay a little smaller.
-    side, period = F.lit(0.99 * within_km / math.sqrt(3)), F.floor(F.col("day") / (within_days + 1))
-    paired = reports.select("*", F.posexplode("codes").alias("at", "code_a")).select(
-        "dr_no", "crm_cd", "lat", "lon", "day", "code_a", F.explode(F.slice(
-            "codes", F.col("at") + 2, F.size("codes"))).alias("code_b")).withColumns(
-        {"cube": cube_of(F.col("lat"), F.col("lon"), side), "period": period})
-    shared = ["crm_cd", "code_a", "code_b"]
-    cells = paired.groupBy(*shared, "cube", "period").agg(F.min("dr_no").alias("least"))
-    within = paired.join(cells, [*shared, "cube", "period"]).where("dr_no != least").select(
-        F.col("dr_no").alias("a"), F.col("least").alias("b"))
-    spots = paired.groupBy(*shared, "cube", "period", "lat", "lon", "day").agg(F.min("dr_no").alias("dr_no"))
-    # Neighbours meet in larger cubes, of which each spot reaches few.
-    wide = F.lit(2 * within_km)
-    near = spots.select(
-        *shared, F.col("cube").alias("own_cube"), F.col("period").alias("own_period"), F.col("lat").alias("near_lat"),
-        F.col("lon").alias("near_lon"), F.col("day").alias("near_day"), F.col("dr_no").alias("near_dr_no"),
-        F.explode(F.sequence(F.col("period"), F.col("period") + 1)).alias("period")).select("*", F.explode(cubes_within(
-            F.col("near_lat"), F.col("near_lon"), F.lit(within_km), wide)).alias("wide_cube"))
-    across = spots.withColumn("wide_cube", cube_of(F.col("lat"), F.col("lon"), wide)).join(
-        near, [*shared, "wide_cube", "period"]).where(
-        ((F.col("cube") != F.col("own_cube")) | (F.col("period") != F.col("own_period")))
-        & (F.abs(F.col("day") - F.col("near_day")) <= within_days)
-        & (haversine_km("lat", "lon", "near_lat", "near_lon") <= within_km)).select(
-        F.col("dr_no").alias("a"), F.col("near_dr_no").alias("b"))
-    series = connected_components(within.union(across)).select(
-        F.col("node").alias("dr_no"), F.col("root").alias("series_id"))
-    sizes = count_by(series, "series_id", name="series_reports")
-    return series.join(sizes, "series_id").join(reports.select("dr_no", F.col("crm_cd").alias("crime_code")), "dr_no").select(
+    # Two near reports both reach the point half-way between them, and its block.
+    period = 6 * within_days + 1
+    first, last = (F.floor((F.col("day") + F.lit(shift)) / period) for shift in (-within_days / 2, within_days / 2))
+    blocks = reports.withColumn("codes", F.array_join("codes", " ")).select(
+        "*", F.explode(F.sequence(first, last)).alias("period")).select("*", F.explode(cubes_within(
+            F.col("lat"), F.col("lon"), F.lit(within_km / 2), F.lit(10 * within_km))).alias("cube"))
+
+    def link(block: pa.Table) -> pa.Table:
+        return link_reports(block, within_km, within_days)
+
+    parts = blocks.groupBy("cube", "period", (crime % 8).alias("crimes")).applyInArrow(
+        link, "dr_no long, crime_code int, part long")
+    least = F.min("part")
+    members = parts.groupBy("dr_no", "crime_code").agg(
+        least.alias("part"), F.array_remove(F.collect_set("part"), least).alias("others")).persist()
+    ties = connected_components(members.select(F.col("part").alias("a"), F.explode("others").alias("b")))
+    sizes = count_by(members, "part", name="n").join(ties.withColumnRenamed("node", "part"), "part", "left").select(
+        "part", "n", F.coalesce("root", "part").alias("series_id"))
+    series = sizes.join(sizes.groupBy("series_id").agg(F.sum("n").alias("series_reports")), "series_id")
+    return join_frequent(members.select("dr_no", "crime_code", "part"), series, ["part"], "n").select(
         "dr_no", "series_id", "series_reports", "crime_code")
 
 

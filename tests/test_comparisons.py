@@ -1,14 +1,20 @@
 """Comparisons against plain versions.  All reports are made up for the test."""
 
+import contextlib
 import datetime as dt
 import math
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from incident_analytics.operators import report_links
 from incident_analytics.plans.comparisons import (
     closure_odds_by_area, crime_income_correlation, linked_crime_series,
 )
@@ -92,3 +98,50 @@ def test_series_equal_those_of_all_pairs(spark):
     assert {r.dr_no: (r.series_id, r.series_reports, r.crime_code) for r in found} == {
         i: (first, list(root.values()).count(first), rows[i]["crm_cd"]) for i, first in root.items()}
     assert len(found) == len(root) > 40 and len(set(root.values())) > 5
+
+
+def test_series_take_little_disk_for_reports_with_many_codes(spark):
+    rows = [{"dr_no": i, "crm_cd": 1, "lat": 34 + i / 10_000, "lon": -118.0, "date_occ": "12/01/2019 12:00:00 AM",
+             "mocodes": " ".join(str(1000 + (i + k) % 150) for k in range(60))} for i in range(150)]
+    folders = [Path(f.getPath()) for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def on_disk():
+        # Spark may delete a file meanwhile.
+        return {f for folder in folders for f in folder.glob("*/shuffle_*.data")}
+
+    before, sizes = on_disk(), {}
+    with ThreadPoolExecutor(1) as pool:
+        found = pool.submit(linked_crime_series(tagged(spark, rows)).collect)
+        while not found.done():
+            for f in on_disk() - before:
+                with contextlib.suppress(FileNotFoundError):
+                    sizes[f] = f.stat().st_size
+            time.sleep(0.05)
+    assert {(r.series_id, r.series_reports) for r in found.result()} == {(0, 150)}
+    assert sum(sizes.values()) < 1_000_000
+
+
+@pytest.mark.parametrize("at_once", [5, 1 << 20])
+def test_links_of_a_crowded_block_equal_those_of_all_pairs(monkeypatch, at_once):
+    monkeypatch.setattr(report_links, "_AT_ONCE", at_once)
+    for seed in range(30):
+        draw = np.random.default_rng(seed)
+        n, spread = int(draw.integers(1, 150)), draw.choice([0.03, 0.06, 0.15])
+        number, crime, day = draw.permutation(n) * 7, draw.integers(1, 3, n), draw.integers(0, 150, n)
+        # Two crowds at about the greatest distance, and single reports.
+        lat = np.where(draw.random(n) < 0.6, draw.choice([34.0, 34.0179, 34.0181], n), 34 + draw.random(n) * spread)
+        lon = np.where(draw.random(n) < 0.6, -118.0, -118 + draw.random(n) * spread)
+        codes = [sorted(draw.choice(list("abcdefg"), draw.integers(2, 5), replace=False)) for _ in range(n)]
+        la, lo = np.radians(lat), np.radians(lon)
+        h = np.sin((la[:, None] - la) / 2) ** 2 + np.cos(la[:, None]) * np.cos(la) * np.sin((lo[:, None] - lo) / 2) ** 2
+        common = np.array([[len(set(a) & set(b)) for b in codes] for a in codes])
+        linked = ((2 * 6371.0 * np.arcsin(np.sqrt(h)) <= 2) & (abs(day[:, None] - day) <= 30) & (common >= 2)
+                  & (crime[:, None] == crime))
+        part = number.copy()
+        for _ in range(n):
+            part = np.where(linked, part, part.max()).min(axis=1)
+        expected = {(int(number[i]), int(crime[i]), int(part[i])) for i in range(n) if linked[i].sum() > 1}
+        found = report_links.link_reports(pa.table({
+            "dr_no": number, "crm_cd": crime.astype("int32"), "lat": lat, "lon": lon, "day": day.astype("int32"),
+            "codes": [" ".join(c) for c in codes]}), 2.0, 30).to_pylist()
+        assert {tuple(r.values()) for r in found} == expected and len(found) == len(expected)
