@@ -96,8 +96,11 @@ def text_encoder(definition: str) -> Callable[[pa.Array], Iterator]:
         return b"".join([token.id.to_bytes(4, "little") for token in model.tokenize(piece)])
 
     def of_word(word: str) -> bytes:
+        # ASCII letters are in lower case already.
+        if word.isalpha() and word.isascii():
+            return of_piece(word)
         if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
-            return of_piece(word if word.isascii() else word.encode().decode("latin-1").translate(shown))
+            return of_piece(word.encode().decode("latin-1").translate(shown))
         word = normalize(word)
         if len(known) > CACHED_WORDS // 4:
             known.clear()

@@ -67,7 +67,8 @@ class WaveletMatrix:
         for shift in range(bits - 1, -1, -1):
             ones = values & values.dtype.type(1 << shift) != 0
             planes.append(BitPlane(np.packbits(ones), len(values)))
-            values = np.concatenate([values[~ones], values[ones]])
+            # Taking by place is faster than by a mask of random bits.
+            values = np.concatenate([values.take(np.flatnonzero(~ones)), values.take(np.flatnonzero(ones))])
         return cls(planes, len(values))
 
     def __getitem__(self, at: int) -> int:

@@ -47,7 +47,8 @@ class WordIds:
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + WORDS_AT_ONCE, "right")) - 1)
             part = texts.slice(start, stop - start)
             words = part.flatten().dictionary_encode()
-            packed = self._packed(words.dictionary.to_pylist())
+            # By way of numpy, which makes strings far faster than to_pylist().
+            packed = self._packed(words.dictionary.to_numpy(zero_copy_only=False).tolist())
             size = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
             by_word = pa.LargeListArray.from_arrays(
                 np.concatenate([[0], np.cumsum(size)]), np.frombuffer(b"".join(packed), "<u4"))

@@ -5,6 +5,7 @@ import collections
 import hashlib
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from incident_analytics.llm import (
-    byte_bpe, decontaminate, line_rules, rule_ensemble, simhash, token_shards, toxicity,
+    byte_bpe, decontaminate, line_rules, rule_ensemble, simhash, token_shards, toxicity, word_ids,
 )
 
 from .conftest import prose
@@ -285,6 +286,20 @@ def test_token_shards_read_back(documents, texts, no_documents, tmp_path):
     assert token_shards.read_shards(empty).count() == 0
 
 
+def test_known_words_are_looked_up_faster_than_arrow_lists_them():
+    texts = pa.array([[f"word{i}" for i in range(100_000)]])
+    words = word_ids.WordIds(lambda word: int(word[4:]).to_bytes(4, "little"))
+    assert np.array_equal(next(words.of_texts(texts)), np.arange(100_000))
+
+    def seconds(run):
+        start = time.process_time()
+        run()
+        return time.process_time() - start
+
+    pairs = [(seconds(lambda: list(words.of_texts(texts))), seconds(texts.flatten().to_pylist)) for _ in range(7)]
+    assert min(a for a, _ in pairs) < min(b for _, b in pairs)
+
+
 def test_severity_is_learned_from_any_number_of_words(spark):
     # Made-up insults: 2,600 different words, each in four toxic texts.
     insults = [f"slur{i}" for i in range(2_600)]
